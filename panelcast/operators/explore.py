@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.catalog import INDICATORS, SIDE_TABLES
-from panelcast.functions.metrics import safe_corr
 from panelcast.operators.panel import area_window, filled, forward_filled, rolling_mean
 from panelcast.operators.stats import exact_quantile
 
@@ -130,30 +131,66 @@ def total_growth(clean_obs: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(panel: DataFrame, measures: Sequence[str] = INDICATORS) -> DataFrame:
-    """Pairwise-complete Pearson correlation of every ordered pair, in one aggregate.
+    """Pairwise-complete Pearson correlation of every ordered pair of measures.
 
-    The aggregate computes each unordered pair once (partial aggregation keeps
-    the shuffle to one row per task) and the result is mirrored.
+    Each task turns its rows into co-moment sums for all pairs at once with
+    NumPy (values shifted by the global means for numerical stability), so a
+    task emits one small block of pair statistics whatever its row count; a
+    grouped sum then combines the blocks.  Per-pair minimum and maximum make
+    the constant-column test exact.
     """
     measures = list(measures)
-    aggs = []
-    pairs = []
-    for i, a in enumerate(measures):
-        for b in measures[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs.append(F.count_if(both).alias(f"n{k}"))
-            aggs.append(safe_corr(a, b).alias(f"c{k}"))
-    one = panel.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        rows.append(F.struct(F.lit(a).alias("indicator_a"), F.lit(b).alias("indicator_b"),
-                             F.col(f"n{k}").alias("n"), F.col(f"c{k}").alias("correlation")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("indicator_a"), F.lit(a).alias("indicator_b"),
-                                 F.col(f"n{k}").alias("n"), F.col(f"c{k}").alias("correlation")))
-    return one.select(F.inline(F.array(*rows)))
+    means_row = panel.agg(*[F.avg(m).alias(m) for m in measures]).collect()[0]
+    shift = np.array([means_row[m] if means_row[m] is not None else 0.0 for m in measures], dtype="float64")
+    k = len(measures)
+    names_a = np.repeat(np.array(measures, dtype=object), k)
+    names_b = np.tile(np.array(measures, dtype=object), k)
+
+    def comoments(batches):
+        for pdf in batches:
+            x = pdf[measures].to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            mf = m.astype("float64")
+            x0 = np.where(m, x - shift, 0.0)
+            big = np.where(m, x, np.inf)
+            small = np.where(m, x, -np.inf)
+            amin = np.full((k, k), np.inf)
+            amax = np.full((k, k), -np.inf)
+            for b in range(k):
+                rows = m[:, b]
+                if rows.any():
+                    amin[:, b] = big[rows].min(axis=0)
+                    amax[:, b] = small[rows].max(axis=0)
+            sa = x0.T @ mf
+            yield pd.DataFrame({
+                "indicator_a": names_a,
+                "indicator_b": names_b,
+                "n": (mf.T @ mf).ravel().round().astype("int64"),
+                "sa": sa.ravel(),
+                "sb": sa.T.ravel(),
+                "saa": ((x0 * x0).T @ mf).ravel(),
+                "sbb": ((x0 * x0).T @ mf).T.ravel(),
+                "sab": (x0.T @ x0).ravel(),
+                "amin": amin.ravel(), "amax": amax.ravel(),
+                "bmin": amin.T.ravel(), "bmax": amax.T.ravel(),
+            })
+
+    schema = ("indicator_a string, indicator_b string, n long, sa double, sb double, saa double, sbb double, "
+              "sab double, amin double, amax double, bmin double, bmax double")
+    parts = panel.select(*[F.col(m).cast("double") for m in measures]).mapInPandas(comoments, schema)
+    g = parts.groupBy("indicator_a", "indicator_b").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"), F.sum("saa").alias("saa"),
+        F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"), F.min("amin").alias("amin"),
+        F.max("amax").alias("amax"), F.min("bmin").alias("bmin"), F.max("bmax").alias("bmax"),
+    )
+    n = F.col("n").cast("double")
+    cov = F.col("sab") / n - (F.col("sa") / n) * (F.col("sb") / n)
+    va = F.col("saa") / n - F.pow(F.col("sa") / n, 2)
+    vb = F.col("sbb") / n - F.pow(F.col("sb") / n, 2)
+    defined = (F.col("n") >= 2) & (F.col("amax") > F.col("amin")) & (F.col("bmax") > F.col("bmin"))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(cov, F.sqrt(va * vb))))
+    corr = F.when(F.col("indicator_a") == F.col("indicator_b"), F.lit(1.0)).otherwise(corr)
+    return g.select("indicator_a", "indicator_b", "n", F.when(defined, corr).alias("correlation"))
 
 
 def period_trend(clean_obs: DataFrame) -> DataFrame:

@@ -146,7 +146,7 @@ def solve_ridge(sxx: np.ndarray, sxy: np.ndarray, alpha: float) -> np.ndarray:
 
 
 def solve_elastic_net(sxx: np.ndarray, sxy: np.ndarray, n: float, l1: float, l2: float,
-                      tol: float = 1e-10, max_sweeps: int = 3000) -> np.ndarray:
+                      tol: float = 1e-9, max_sweeps: int = 300) -> np.ndarray:
     """argmin (1/2n)|yc - Xc b|^2 + l1 |b|_1 + l2 |b|^2 by coordinate descent.
 
     Works on the centred moments G = Sxx/n, c = Sxy/n; sweeps the active set

@@ -81,3 +81,27 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers that run its functions.
+
+    When the package is installed on the workers nothing happens; otherwise a
+    zip of it is added to the session once with ``addPyFile``, which the
+    driver serves to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_panelcast_shipped", False):
+        return
+    import zipfile
+    from pathlib import Path
+
+    pkg = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="panelcast-pkg-")
+    target = os.path.join(folder, "panelcast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in pkg.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, Path("panelcast") / f.relative_to(pkg))
+    sc.addPyFile(target)
+    sc._panelcast_shipped = True

@@ -42,15 +42,12 @@ def clean_observations(obs: DataFrame, keep_country: bool = False) -> DataFrame:
 def assemble_panel(obs: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
     """Wide panel: one row per (iso3, year) seen in the observations.
 
-    Cleaning and pivoting happen in one aggregation keyed by (iso3, year): each
-    indicator column is a ``max_by`` restricted to that indicator's rows, so the
-    raw deliveries are shuffled once.  Keys seen only for indicators outside
-    the list still get a row, with every listed column NULL.
+    Deliveries are first reduced to one winner per (indicator, iso3, year)
+    (partial aggregation absorbs repeated keys before the shuffle), then the
+    winners are pivoted with one conditional ``max`` per indicator, a hash
+    aggregate over at most one row per indicator and key.  Keys seen only for
+    indicators outside the list still get a row, with every listed column NULL.
     """
-    usable = usable_observations(obs)
-    order = latest_ordering("loaded_at", "value")
-    aggs = []
-    for name in indicators:
-        mine = F.col("indicator") == F.lit(name)
-        aggs.append(F.max_by(F.when(mine, F.col("value")), F.when(mine, order)).alias(name))
-    return usable.groupBy("iso3", "year").agg(*aggs)
+    winners = clean_observations(obs)
+    aggs = [F.max(F.when(F.col("indicator") == F.lit(name), F.col("value"))).alias(name) for name in indicators]
+    return winners.groupBy("iso3", "year").agg(*aggs)

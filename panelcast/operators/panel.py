@@ -60,10 +60,15 @@ def enrich_panel(
     return out
 
 
-def filled(c: str, w) -> Column:
-    """Forward fill, then back fill the leading gap; an all-null series stays null."""
+def filled(c: str, w, entity: str = "iso3") -> Column:
+    """Forward fill, then back fill the leading gap; an all-null series stays null.
+
+    After a forward fill only the leading gap is still empty, and its back
+    fill is the area's first non-null value, computed once per area rather
+    than once per row.
+    """
     fwd = F.last(F.col(c), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bwd = F.first(F.col(c), ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    bwd = F.first(F.col(c), ignorenulls=True).over(Window.partitionBy(entity))
     return F.coalesce(fwd, bwd)
 
 
@@ -121,6 +126,34 @@ def feature_columns(measures: Sequence[str] = BASE_MEASURES) -> list[str]:
     return list(measures) + lag_cols + roll_cols
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def feature_expressions(measures: Sequence[str], entity: str = "iso3", period: str = "year") -> tuple[list[str], list[str]]:
+    """SQL text of the fill step and of the lag and rolling-mean step.
+
+    Several hundred window expressions are parsed on the JVM in one call each,
+    which is much cheaper to plan than building them column by column.
+    """
+    w = f"PARTITION BY {_q(entity)} ORDER BY {_q(period)}"
+    fill = [
+        f"coalesce(last({_q(m)}, true) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+        f"first({_q(m)}, true) OVER (PARTITION BY {_q(entity)})) AS {_q(m)}"
+        for m in measures
+    ]
+    lags = [f"lag({_q(m)}, {k}) OVER ({w}) AS {_q(f'{m}_lag{k}')}" for m in measures for k in LAGS]
+    rolls = []
+    for m in measures:
+        for n in ROLL_WINDOWS:
+            frame = f"{w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW"
+            rolls.append(
+                f"CASE WHEN count({_q(m)}) OVER ({frame}) >= {max(2, n // 2)} "
+                f"THEN avg({_q(m)}) OVER ({frame}) END AS {_q(f'{m}_rollmean{n}')}"
+            )
+    return fill, lags + rolls
+
+
 def build_feature_panel(
     obs: DataFrame,
     sides: Mapping[str, DataFrame],
@@ -130,15 +163,14 @@ def build_feature_panel(
 
     Columns: iso3, year, the 50 base measures (filled), three lags of each and
     the 3- and 5-row rolling means of each.  Filling happens before the
-    derived columns, so lags and means see filled values.
+    derived columns, so lags and means see filled values.  All windows share
+    one partitioning on the area, so the plan has one exchange for them.
     """
     panel = enrich_panel(assemble_panel(obs, indicators), sides)
     measures = [c for c in panel.columns if c not in ("iso3", "year")]
-    w = area_window()
-    base = panel.select("iso3", "year", *[filled(m, w).alias(m) for m in measures])
-    lag_cols = [F.lag(F.col(m), lag).over(w).alias(f"{m}_lag{lag}") for m in measures for lag in LAGS]
-    roll_cols = [rolling_mean(m, w, n).alias(f"{m}_rollmean{n}") for m in measures for n in ROLL_WINDOWS]
-    return base.select("iso3", "year", *measures, *lag_cols, *roll_cols)
+    fill, derived = feature_expressions(measures)
+    base = panel.selectExpr("iso3", "year", *fill)
+    return base.selectExpr("iso3", "year", *[_q(m) for m in measures], *derived)
 
 
 def panel_base_measures(feature_panel: DataFrame) -> list[str]:

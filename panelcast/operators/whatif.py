@@ -131,11 +131,11 @@ def scenario_expr(scenario: Scenario, m: str, t: Column) -> Column:
 
 def project_scenarios(start_rows: DataFrame, scenarios: Sequence[str], horizon: int = 20,
                       measures: Sequence[str] | None = None) -> DataFrame:
-    """Project each area's latest row under each preset.
+    """Project each area's latest row under each preset in one pass.
 
-    The preset list is a small fixed table; it is crossed with the extended
-    frame inside one ``select`` per preset and the results unioned, so the
-    plan stays a single scan of the latest rows.
+    The preset names are exploded onto every extended row (a generator, no
+    join and no shuffle) and each measure is one CASE over the preset, so the
+    latest rows are read once whatever the number of presets.
     """
     unknown = [s for s in scenarios if s not in PRESETS]
     if unknown:
@@ -143,15 +143,22 @@ def project_scenarios(start_rows: DataFrame, scenarios: Sequence[str], horizon:
     frame = extend_panel(start_rows, horizon, measures)
     ms = [c for c in frame.columns if c not in ("iso3", "year", "step")]
     t = F.col("step") - 1
-    parts = []
-    for name in scenarios:
-        sc = PRESETS[name]
-        parts.append(frame.select(F.lit(name).alias("scenario"), "iso3", "year",
-                                  *[scenario_expr(sc, m, t).cast("double").alias(m) for m in ms]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    fanned = frame.select(F.explode(F.array(*[F.lit(s) for s in scenarios])).alias("scenario"), "*")
+    cols = []
+    for m in ms:
+        expr = None
+        for name in scenarios:
+            e = scenario_expr(PRESETS[name], m, t)
+            if e is F.col(m) or (name != "recession_shock" and not any(r.measure == m for r in PRESETS[name].rules)):
+                continue
+            if name == "recession_shock" and m not in ("gdp_per_capita", "unemployment_rate",
+                                                        "labor_force_participation", "gdp_growth"):
+                continue
+            cond = F.col("scenario") == F.lit(name)
+            expr = F.when(cond, e) if expr is None else expr.when(cond, e)
+        out = F.col(m) if expr is None else expr.otherwise(F.col(m))
+        cols.append(out.cast("double").alias(m))
+    return fanned.select("scenario", "iso3", "year", *cols)
 
 
 def history_with_projections(panel: DataFrame, projections: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import audit, results
 from panelcast.operators.observations import clean_observations
 from panelcast.plans import inputs
+from panelcast.session import checkpoint_root
 
 
 def demographic_parity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,11 +81,12 @@ def underrepresented_entities_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def bias_audit_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audit measure in one row; shared inputs are checkpointed once."""
+    checkpoint_root(spark)
     obs = inputs.observations(spark, data_dir)
-    return audit.audit_measures(
-        inputs.forecasts(spark, data_dir), clean_observations(obs), inputs.panel(spark, data_dir),
-        inputs.feature_panel(spark, data_dir),
-    )
+    forecasts = inputs.forecasts(spark, data_dir).checkpoint(eager=True)
+    panel = inputs.panel(spark, data_dir).checkpoint(eager=True)
+    return audit.audit_measures(forecasts, clean_observations(obs), panel, inputs.feature_panel(spark, data_dir))
 
 
 def bias_audit_report_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:

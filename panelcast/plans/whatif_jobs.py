@@ -8,12 +8,19 @@ from panelcast.catalog import INDICATORS
 from panelcast.operators import whatif
 from panelcast.operators.panel import panel_base_measures
 from panelcast.plans import inputs
+from panelcast.session import checkpoint_root
 
 
 def _start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Filled base measures of the feature panel, checkpointed once.
+
+    Projections, history and outcomes all read it, and the checkpoint keeps
+    the windowed panel from being recomputed for each of them.
+    """
+    checkpoint_root(spark)
     fp = inputs.feature_panel(spark, data_dir)
     measures = panel_base_measures(fp)
-    return fp.select("iso3", "year", *measures), measures
+    return fp.select("iso3", "year", *measures).checkpoint(eager=True), measures
 
 
 def _write(df: DataFrame, out_path: str | None) -> None:

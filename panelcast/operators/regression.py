@@ -146,44 +146,113 @@ def solve_ridge(sxx: np.ndarray, sxy: np.ndarray, alpha: float) -> np.ndarray:
 
 
 def solve_elastic_net(sxx: np.ndarray, sxy: np.ndarray, n: float, l1: float, l2: float,
-                      tol: float = 1e-9, max_sweeps: int = 300) -> np.ndarray:
-    """argmin (1/2n)|yc - Xc b|^2 + l1 |b|_1 + l2 |b|^2 by coordinate descent.
-
-    Works on the centred moments G = Sxx/n, c = Sxy/n; sweeps the active set
-    until it settles, then confirms with a full sweep.
+                      max_steps: int | None = None) -> np.ndarray:
+    """argmin (1/2n)|yc - Xc b|^2 + l1 |b|_1 + l2 |b|^2, exactly, by the lasso homotopy.
+
+    With G = Sxx/n + 2*l2*I and c = Sxy/n the problem is
+    min 1/2 b'Gb - c'b + l1 |b|_1.  The solution is piecewise linear in the
+    penalty; the path starts at b = 0 and moves to l1 through the events where
+    a coefficient enters or leaves the active set, each step one solve on the
+    active block.  It runs in the scaled coordinates u = D b (D the root of
+    G's diagonal), where the penalty on u_j becomes l1 / D_j, which keeps the
+    block solves well conditioned for features on very different scales.
     """
-    g = sxx / n
-    c = sxy / n
-    p = len(c)
+    g0 = sxx / n + 2.0 * l2 * np.eye(len(sxy))
+    p = len(sxy)
     b = np.zeros(p)
-    grad = c.copy()
+    usable = np.flatnonzero(np.diag(g0) > 0)
+    if p == 0 or len(usable) == 0:
+        return b
+    dsc = np.sqrt(np.diag(g0)[usable])
+    g = g0[np.ix_(usable, usable)] / np.outer(dsc, dsc)
+    c = (sxy / n)[usable] / dsc
+    w = 1.0 / dsc
+    m = len(c)
+    ratio = np.abs(c) / w
+    lam = float(ratio.max())
+    u_full = np.zeros(m)
+    if lam <= l1:
+        return b
+    first = int(np.argmax(ratio))
+    active, signs = [first], [float(np.sign(c[first]))]
+    for _ in range(max_steps or 20 * m):
+        idx = np.array(active)
+        gaa = g[np.ix_(idx, idx)]
+        ws = w[idx] * np.array(signs)
+        u = np.linalg.lstsq(gaa, c[idx], rcond=None)[0]
+        v = np.linalg.lstsq(gaa, ws, rcond=None)[0]
+        gxa = g[:, idx]
+        a = c - gxa @ u
+        d = gxa @ v
+        inactive = np.ones(m, dtype=bool)
+        inactive[idx] = False
+        ceiling = lam * (1.0 - 1e-12)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t_up = np.where(inactive & (w - d != 0), a / (w - d), -np.inf)
+            t_dn = np.where(inactive & (w + d != 0), -a / (w + d), -np.inf)
+            t_drop = np.where(v != 0, u / v, -np.inf)
+        t_up = np.where((t_up < ceiling) & np.isfinite(t_up), t_up, -np.inf)
+        t_dn = np.where((t_dn < ceiling) & np.isfinite(t_dn), t_dn, -np.inf)
+        t_join = np.maximum(t_up, t_dn)
+        t_drop = np.where((t_drop < ceiling) & np.isfinite(t_drop), t_drop, -np.inf)
+        best, event = l1, None
+        if inactive.any():
+            j = int(np.argmax(t_join))
+            if t_join[j] > best:
+                best, event = float(t_join[j]), ("join", j)
+        k = int(np.argmax(t_drop))
+        if t_drop[k] > best:
+            best, event = float(t_drop[k]), ("drop", k)
+        u_full[:] = 0.0
+        u_full[idx] = u - best * v
+        if event is None:
+            break
+        lam = best
+        if event[0] == "join":
+            j = event[1]
+            active.append(j)
+            signs.append(float(np.sign(a[j] + lam * d[j])))
+        else:
+            u_full[active[event[1]]] = 0.0
+            del active[event[1]]
+            del signs[event[1]]
+            if not active:
+                r = np.abs(c - g @ u_full) / w
+                j = int(np.argmax(r))
+                active, signs = [j], [float(np.sign((c - g @ u_full)[j]))]
+    b[usable] = u_full / dsc
+    return polish_elastic_net(g0, sxy / n, l1, b)
+
+
+def polish_elastic_net(g: np.ndarray, c: np.ndarray, l1: float, b: np.ndarray,
+                       rel_tol: float = 1e-13, max_rounds: int = 200) -> np.ndarray:
+    """Coordinate descent on 1/2 b'Gb - c'b + l1|b|_1 from a warm start.
+
+    The homotopy lands next to the optimum; near-collinear features can leave
+    a few coordinates slightly off, which these sweeps settle.  Each sweep
+    can only lower the objective.
+    """
+    b = b.copy()
     diag = np.diag(g).copy()
-    denom = diag + 2.0 * l2
-    usable = denom > 0
-    scale = max(float(np.abs(c).max()), 1e-300)
-
-    def sweep(idx) -> float:
-        biggest = 0.0
-        for j in idx:
-            if not usable[j]:
-                continue
+    usable = np.flatnonzero(diag > 0)
+    grad = c - g @ b
+
+    def objective() -> float:
+        return float(0.5 * b @ (g @ b) - c @ b + l1 * np.abs(b).sum())
+
+    prev = objective()
+    for _ in range(max_rounds):
+        for j in usable:
             z = grad[j] + diag[j] * b[j]
-            new = np.sign(z) * max(abs(z) - l1, 0.0) / denom[j]
+            new = np.sign(z) * max(abs(z) - l1, 0.0) / diag[j]
             d = new - b[j]
             if d != 0.0:
                 np.subtract(grad, g[:, j] * d, out=grad)
                 b[j] = new
-                biggest = max(biggest, abs(d) * denom[j])
-        return biggest
-
-    all_idx = np.arange(p)
-    for _ in range(max_sweeps):
-        if sweep(all_idx) <= tol * scale:
+        cur = objective()
+        if prev - cur <= rel_tol * max(abs(cur), 1e-300):
             break
-        active = np.flatnonzero(b)
-        for _ in range(max_sweeps):
-            if sweep(active) <= tol * scale:
-                break
+        prev = cur
     return b
 
 

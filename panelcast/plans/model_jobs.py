@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import HORIZONS, TARGETS
-from panelcast.operators import backtest, regression
+from panelcast.operators import backtest, learners, regression
+from panelcast.session import checkpoint_root, scratch_path
 from panelcast.operators.panel import feature_columns
 from panelcast.plans import inputs
 
@@ -18,6 +19,7 @@ def fold_design(spark: SparkSession, data_dir: str):
 
     The labelled panel is checkpointed once, since every fit reads it.
     """
+    checkpoint_root(spark)
     fp = inputs.feature_panel(spark, data_dir)
     feats = [c for c in feature_columns() if c in fp.columns]
     lp, specs = regression.labelled_panel(fp, feats, TARGETS, HORIZONS)
@@ -69,3 +71,42 @@ def lasso_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def elastic_net_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic net (strength 0.1, L1 share 0.5) per target, horizon and fold."""
     return linear_model_backtest(spark, data_dir, "elastic_net_regression")
+
+
+def tree_model_backtest(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
+    lp, specs, _, folds, _ = fold_design(spark, data_dir)
+    fold_list = [r.asDict() for r in folds.collect()]
+    out = learners.backtest_learner(spark, lp, specs, fold_list, learners.TREE_PRESETS[preset],
+                                    scratch_path(spark, preset))
+    return out.select(*OUT_COLUMNS)
+
+
+def tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One regression tree (depth <= 10) per target, horizon and fold, scored on test rows."""
+    return tree_model_backtest(spark, data_dir, "tree_regression")
+
+
+def forest_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest of 100 depth-10 trees per target, horizon and fold."""
+    return tree_model_backtest(spark, data_dir, "forest_regression")
+
+
+def boosted_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees (100 rounds, rate 0.1, depth 5) per target, horizon and fold."""
+    return tree_model_backtest(spark, data_dir, "boosted_regression")
+
+
+def subsampled_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees with 0.8 row and column sampling, two presets, per target, horizon and fold."""
+    a = tree_model_backtest(spark, data_dir, "sampled_boost_min3").withColumn("model", F.lit("sampled_boost_min3"))
+    b = tree_model_backtest(spark, data_dir, "sampled_boost_min20").withColumn("model", F.lit("sampled_boost_min20"))
+    return a.unionByName(b)
+
+
+def baseline_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETS and ARIMA baselines per area, scored h steps ahead on every fold's test rows."""
+    from panelcast.operators.baselines_backtest import baseline_backtest
+
+    lp, specs, _, folds, test = fold_design(spark, data_dir)
+    test_rows = test.select("target", "horizon", "fold", "iso3", "year", "label")
+    return baseline_backtest(inputs.clean_obs(spark, data_dir), test_rows, folds)

@@ -257,10 +257,10 @@ def polish_elastic_net(g: np.ndarray, c: np.ndarray, l1: float, b: np.ndarray,
 
 
 def fit_all(mom: DataFrame, p: int, solver, key: Sequence[str] = FIT_KEY) -> list[tuple]:
-    """Solve every fit key from its moment blocks; rows of (key..., intercept, coefficients).
+    """Solve every fit key on the driver; rows of (key..., intercept, coefficients).
 
-    Blocks are streamed to the driver in key order, so it holds one fit's
-    moments at a time.
+    Blocks are streamed in key order, so the driver holds one fit's moments at
+    a time.  :func:`fit_distributed` does the same on the executors.
     """
     key = list(key)
     out: list[tuple] = []
@@ -284,6 +284,33 @@ def fit_all(mom: DataFrame, p: int, solver, key: Sequence[str] = FIT_KEY) -> lis
     return out
 
 
+def fit_distributed(mom: DataFrame, p: int, model: str, key: Sequence[str] = FIT_KEY) -> DataFrame:
+    """Solve every fit key on the executors: one group per fit, holding its moment blocks.
+
+    A group has moment_length(p) / BLOCK rows whatever the data size, so fits
+    run in parallel and the driver only plans the job.
+    """
+    from panelcast.session import ship_package
+
+    key = list(key)
+    ship_package(mom.sparkSession)
+    key_schema = ", ".join(f"{c} {t}" for c, t in mom.select(*key).dtypes)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        from panelcast.operators.regression import SOLVERS, unpack
+
+        pdf = pdf.sort_values("block")
+        vec = np.concatenate([np.asarray(v, dtype="float64") for v in pdf["m"]])
+        n, mx, my, sxx, sxy = unpack(vec, p)
+        b = SOLVERS[model](sxx, sxy, n)
+        row = {c: pdf[c].iloc[0] for c in key}
+        row["intercept"] = float(my - mx @ b)
+        row["coef"] = [float(v) for v in b]
+        return pd.DataFrame([row])
+
+    return mom.groupBy(*key).applyInPandas(solve, f"{key_schema}, intercept double, coef array<double>")
+
+
 def predict(test: DataFrame, coefs: DataFrame, key: Sequence[str] = FIT_KEY) -> DataFrame:
     """prediction = intercept + x . coef for each test row (coefficients broadcast)."""
     j = test.join(F.broadcast(coefs), list(key))

@@ -41,9 +41,8 @@ def _keys_from_labels(lp: DataFrame, specs) -> DataFrame:
 
 def fitted_coefficients(spark: SparkSession, lp, specs, p: int, folds: DataFrame, model: str) -> DataFrame:
     per_year = regression.moments_by_year(lp, specs, p)
-    mom = regression.moments_by_fold(per_year, folds)
-    fitted = regression.fit_all(mom, p, regression.SOLVERS[model])
-    return spark.createDataFrame(fitted, "target string, horizon int, fold int, intercept double, coef array<double>")
+    mom = regression.moments_by_fold(per_year, folds).checkpoint(eager=True)
+    return regression.fit_distributed(mom, p, model)
 
 
 def linear_model_backtest(spark: SparkSession, data_dir: str, model: str) -> DataFrame:

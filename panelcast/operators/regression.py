@@ -324,3 +324,45 @@ SOLVERS = {
     "lasso_regression": lambda sxx, sxy, n: solve_elastic_net(sxx, sxy, n, 0.1, 0.0),
     "elastic_net_regression": lambda sxx, sxy, n: solve_elastic_net(sxx, sxy, n, 0.05, 0.025),
 }
+
+
+def feature_moments(lp: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Population mean and std of each feature position (a one-row statistic per position)."""
+    stats = (
+        lp.select(F.posexplode("x").alias("i", "v"))
+        .groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s"))
+        .collect()
+    )
+    mean, std = np.zeros(p), np.ones(p)
+    for r in stats:
+        mean[r["i"]] = r["m"]
+        std[r["i"]] = r["s"] if r["s"] else 1.0
+    return mean, std
+
+
+def random_fourier_features(lp: DataFrame, p: int, dim: int = 200, seed: int = 42,
+                            gamma: float | None = None) -> DataFrame:
+    """Replace ``x`` by random Fourier features of the standardized x (RBF kernel approximation).
+
+    z = sqrt(2/D) cos(W x + b) with W ~ N(0, 2 gamma) and b ~ U(0, 2 pi)
+    (Rahimi and Recht, 2007); ridge on z approximates kernel regression
+    with squared loss.  The D x p projection is fixed by the seed.
+    """
+    mean, std = feature_moments(lp, p)
+    g = gamma if gamma is not None else 1.0 / p
+    rng = np.random.default_rng(seed)
+    w = rng.normal(scale=np.sqrt(2.0 * g), size=(dim, p))
+    b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
+    scale = np.sqrt(2.0 / dim)
+    other = [c for c in lp.columns if c != "x"]
+    schema = ", ".join(f"{c} {t}" for c, t in lp.select(*other).dtypes) + ", x array<double>"
+
+    def project(batches):
+        for pdf in batches:
+            x = (np.vstack(pdf["x"].to_numpy()).astype("float64") - mean) / std
+            z = scale * np.cos(x @ w.T + b)
+            out = pdf[other].copy()
+            out["x"] = list(z)
+            yield out
+
+    return lp.mapInPandas(project, schema)

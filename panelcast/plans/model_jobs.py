@@ -109,3 +109,111 @@ def baseline_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lp, specs, _, folds, test = fold_design(spark, data_dir)
     test_rows = test.select("target", "horizon", "fold", "iso3", "year", "label")
     return baseline_backtest(inputs.clean_obs(spark, data_dir), test_rows, folds)
+
+
+def kernel_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RBF-kernel regression per target, horizon and fold: ridge on random Fourier features."""
+    lp, specs, feats, folds, test = fold_design(spark, data_dir)
+    z = regression.random_fourier_features(lp, len(feats)).checkpoint(eager=True)
+    coefs = fitted_coefficients(spark, z, specs, 200, folds, "ridge_regression")
+    ztest = test.drop("x").join(z.select("iso3", "year", "x"), ["iso3", "year"])
+    return regression.predict(ztest, coefs).select(*OUT_COLUMNS)
+
+
+def first_five_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the first five pooled regressors (four linear, one kernel), one design."""
+    lp, specs, feats, folds, test = fold_design(spark, data_dir)
+    p = len(feats)
+    mom = regression.moments_by_fold(regression.moments_by_year(lp, specs, p), folds).checkpoint(eager=True)
+    parts = []
+    for model in ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression"):
+        coefs = regression.fit_distributed(mom, p, model)
+        parts.append(regression.predict(test, coefs).select(*OUT_COLUMNS).withColumn("model", F.lit(model)))
+    z = regression.random_fourier_features(lp, p).checkpoint(eager=True)
+    kcoefs = fitted_coefficients(spark, z, specs, 200, folds, "ridge_regression")
+    ztest = test.drop("x").join(z.select("iso3", "year", "x"), ["iso3", "year"])
+    parts.append(regression.predict(ztest, kcoefs).select(*OUT_COLUMNS).withColumn("model", F.lit("kernel_regression")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def voting_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prediction of the first five pooled regressors per target, horizon and fold."""
+    preds = first_five_predictions(spark, data_dir)
+    return preds.groupBy("target", "horizon", "fold", "iso3", "year").agg(
+        F.first("label").alias("label"), F.avg("prediction").alias("prediction"),
+        F.count(F.lit(1)).cast("int").alias("members"),
+    )
+
+
+def holdout_comparison_job(spark: SparkSession, data_dir: str, target: str = "unemployment_rate",
+                           horizon: int = 5) -> DataFrame:
+    """Train and test RMSE and R squared per regressor on the seeded 80/20 split, ranked by test RMSE."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    from panelcast.functions.metrics import r2, rmse
+    from panelcast.operators.explore import random_holdout
+
+    lp, specs, feats, _, _ = fold_design(spark, data_dir)
+    label = f"_l{specs.index((target, horizon))}"
+    rows = lp.where(F.col(label).isNotNull()).select("iso3", "year", array_to_vector("x").alias("v"),
+                                                     F.col(label).alias("y"))
+    rows = rows.join(random_holdout(rows.select("iso3", "year")), ["iso3", "year"]).checkpoint(eager=True)
+    train = rows.where(F.col("split") == "train")
+    n = train.count()
+    sd_y = train.agg(F.stddev_pop("y")).first()[0] or 1.0
+    l1, l2 = 0.05, 0.025 * 2
+    estimators = {
+        "linear_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=0.0, solver="normal"),
+        "ridge_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=sd_y / n, elasticNetParam=0.0,
+                                             standardization=False, solver="normal"),
+        "lasso_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=0.1, elasticNetParam=1.0,
+                                             standardization=False, maxIter=500),
+        "elastic_net_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=l1 + l2 * sd_y,
+                                                   elasticNetParam=l1 / (l1 + l2 * sd_y), standardization=False,
+                                                   maxIter=500),
+    }
+    for name in ("tree_regression", "forest_regression", "boosted_regression"):
+        estimators[name] = learners.TREE_PRESETS[name]()
+    out = None
+    for name, est in estimators.items():
+        scored_rows = est.fit(train).transform(rows)
+        part = scored_rows.groupBy("split").agg(rmse("y", "prediction").alias("rmse"), r2("y", "prediction").alias("r2"))
+        part = part.groupBy().pivot("split", ["train", "test"]).agg(F.first("rmse").alias("rmse"), F.first("r2").alias("r2"))
+        part = part.select(F.lit(name).alias("model"), F.col("train_rmse"), F.col("train_r2"), F.col("test_rmse"),
+                           F.col("test_r2"))
+        out = part if out is None else out.unionByName(part)
+    ranked = out.checkpoint(eager=True)
+    from pyspark.sql import Window
+
+    return ranked.select("*", F.row_number().over(Window.orderBy(F.asc_nulls_last("test_rmse"), "model")).alias("rank"))
+
+
+def score_latest_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                     target: str = "unemployment_rate", horizon: int = 5) -> DataFrame:
+    """Fit a scaler and ridge regressor on every labelled row, save the pipeline, reload it
+    and predict the target ``horizon`` years after the latest panel year of each area."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import LinearRegression
+
+    lp, specs, _, _, _ = fold_design(spark, data_dir)
+    label = f"_l{specs.index((target, horizon))}"
+    train = lp.where(F.col(label).isNotNull()).select(array_to_vector("x").alias("raw"), F.col(label).alias("y"))
+    pipe = Pipeline(stages=[
+        StandardScaler(inputCol="raw", outputCol="v", withMean=True, withStd=True),
+        LinearRegression(featuresCol="v", labelCol="y", regParam=0.1, elasticNetParam=0.0),
+    ])
+    path = model_path or scratch_path(spark, "score-latest-model")
+    pipe.fit(train).write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    latest = lp.agg(F.max("year").alias("year"))
+    rows = lp.join(F.broadcast(latest), "year", "left_semi").select("iso3", "year", array_to_vector("x").alias("raw"))
+    return model.transform(rows).select(
+        "iso3", "year", F.lit(target).alias("target"), F.lit(horizon).alias("horizon"),
+        F.col("prediction"), F.lit(path).alias("model_path"),
+    )

@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+# NULL is written as \N and an empty string as "", so the two stay distinct;
+# quotes are doubled inside quoted fields, so text with commas or quotes survives.
+CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": '""'}
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder; NULL is an empty field, an empty string is quoted."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Headed CSV folder."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(path)
+    """Read a headed CSV folder with an explicit schema."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -168,3 +168,8 @@ def entity_slice_job(spark: SparkSession, data_dir: str, areas: Sequence[str] |
     if missing:
         raise ValueError(f"unknown area code(s): {', '.join(missing)}")
     return explore.entity_slice(p, areas)
+
+
+def build_feature_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel: enriched, filled, with lags 1-3 and 3/5-row rolling means of every measure."""
+    return inputs.feature_panel(spark, data_dir)

@@ -102,18 +102,48 @@ def moments_by_year(lp: DataFrame, specs: list[tuple[str, int]], p: int) -> Data
     return sum_blocks(blocks, ["target", "horizon", "year"])
 
 
-def moments_by_fold(per_year: DataFrame, folds: DataFrame) -> DataFrame:
+def moments_by_fold(per_year: DataFrame, folds: DataFrame, groups: int | None = None) -> DataFrame:
     """Training moments of each fold: the per-year blocks with year <= train_end, summed.
 
     Only aggregated blocks (per target, horizon and year) are copied to the
     folds they belong to; ``folds`` is small and bounded, so it is broadcast.
+    With ``groups`` the folds table carries a ``group`` column and the years
+    with ``year % groups == group`` are left out, giving the inner fits of
+    out-of-fold prediction.
     """
-    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year")
-    j = per_year.join(
-        F.broadcast(f),
-        (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh")) & (F.col("year") <= F.col("train_end_year")),
-    ).select("target", "horizon", "fold", "block", "m")
-    return sum_blocks(j, ["target", "horizon", "fold"])
+    extra = ["group"] if groups else []
+    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year", *extra)
+    cond = (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh")) & (F.col("year") <= F.col("train_end_year"))
+    if groups:
+        cond = cond & (F.pmod(F.col("year"), F.lit(groups)) != F.col("group"))
+    j = per_year.join(F.broadcast(f), cond).select("target", "horizon", "fold", *extra, "block", "m")
+    return sum_blocks(j, ["target", "horizon", "fold", *extra])
+
+
+def moments_by_key(df: DataFrame, key: Sequence[str], p: int) -> DataFrame:
+    """Moment blocks per key of rows carrying ``x`` (array of length p) and ``y``."""
+    key = list(key)
+    iu = np.triu_indices(p)
+    size = BLOCK
+
+    def block(batches):
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for k, g in pdf.groupby(key, sort=False):
+                x = np.vstack(g["x"].to_numpy()).astype("float64")
+                y = g["y"].to_numpy(dtype="float64")
+                vec = np.concatenate(([len(y), y.sum(), y @ y], x.sum(axis=0), x.T @ y, (x.T @ x)[iu]))
+                k = k if isinstance(k, tuple) else (k,)
+                acc[k] = acc[k] + vec if k in acc else vec
+        rows = [(*k, b // size, v[b : b + size]) for k, v in acc.items() for b in range(0, len(v), size)]
+        if rows:
+            yield pd.DataFrame(rows, columns=[*key, "block", "m"])
+
+    key_schema = ", ".join(f"{c} {t}" for c, t in df.select(*key).dtypes)
+    blocks = df.select(*key, "x", "y").mapInPandas(block, f"{key_schema}, block int, m array<double>")
+    return sum_blocks(blocks, key)
 
 
 def unpack(m: np.ndarray, p: int):

@@ -217,3 +217,56 @@ def score_latest_job(spark: SparkSession, data_dir: str, model_path: str | None
         "iso3", "year", F.lit(target).alias("target"), F.lit(horizon).alias("horizon"),
         F.col("prediction"), F.lit(path).alias("model_path"),
     )
+
+
+BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression")
+
+
+def _oof_predictions(spark, lp, specs, p, folds, groups: int = 3) -> DataFrame:
+    """Out-of-fold predictions on each fold's training rows for the linear bases.
+
+    Inner fit g of a fold leaves out the training years with year % groups == g
+    and predicts exactly those rows.
+    """
+    per_year = regression.moments_by_year(lp, specs, p).checkpoint(eager=True)
+    inner = folds.crossJoin(spark.range(groups).select(F.col("id").cast("int").alias("group")))
+    mom = regression.moments_by_fold(per_year, inner, groups).checkpoint(eager=True)
+    keys = _keys_from_labels(lp, specs)
+    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year")
+    train = keys.join(F.broadcast(f), (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh"))
+                      & (F.col("year") <= F.col("train_end_year")))
+    train = train.select("target", "horizon", "fold", "iso3", "year", "label",
+                         F.pmod(F.col("year"), F.lit(groups)).cast("int").alias("group"))
+    train = train.join(lp.select("iso3", "year", "x"), ["iso3", "year"])
+    out = None
+    for model in BASE_LINEAR:
+        coefs = regression.fit_distributed(mom, p, model, key=("target", "horizon", "fold", "group"))
+        pred = regression.predict(train, coefs, key=("target", "horizon", "fold", "group")).select(
+            "target", "horizon", "fold", "iso3", "year", "label", F.col("prediction").alias(model))
+        out = pred if out is None else out.join(pred.drop("label"), ["target", "horizon", "fold", "iso3", "year"])
+    return out
+
+
+def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge (penalty 1) on out-of-fold predictions of the pooled linear bases, per target, horizon and fold.
+
+    Base models are refitted on each fold's full training years for the test
+    rows; the stacker's weights come from out-of-fold predictions on the
+    training rows (three inner groups of years).
+    """
+    lp, specs, feats, folds, test = fold_design(spark, data_dir)
+    p = len(feats)
+    oof = _oof_predictions(spark, lp, specs, p, folds).select(
+        "target", "horizon", "fold", F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"), F.col("label").alias("y"))
+    stack_mom = regression.moments_by_key(oof, ["target", "horizon", "fold"], len(BASE_LINEAR)).checkpoint(eager=True)
+    stacker = regression.fit_distributed(stack_mom, len(BASE_LINEAR), "ridge_regression")
+    mom = regression.moments_by_fold(regression.moments_by_year(lp, specs, p), folds).checkpoint(eager=True)
+    base = None
+    for model in BASE_LINEAR:
+        coefs = regression.fit_distributed(mom, p, model)
+        pred = regression.predict(test, coefs).select("target", "horizon", "fold", "iso3", "year", "label",
+                                                       F.col("prediction").alias(model))
+        base = pred if base is None else base.join(pred.drop("label"), ["target", "horizon", "fold", "iso3", "year"])
+    stacked = base.select("target", "horizon", "fold", "iso3", "year", "label",
+                          F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"))
+    return regression.predict(stacked, stacker).select(*OUT_COLUMNS)

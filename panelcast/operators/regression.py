@@ -160,8 +160,13 @@ def unpack(m: np.ndarray, p: int):
     return n, mx, my, sxx, sxy
 
 
-def solve_min_norm(sxx: np.ndarray, sxy: np.ndarray, rcond: float = 1e-12) -> np.ndarray:
-    """Minimum-norm solution of the centred normal equations (pseudo-inverse)."""
+def solve_min_norm(sxx: np.ndarray, sxy: np.ndarray, rcond: float = 1e-15) -> np.ndarray:
+    """Minimum-norm solution of the centred normal equations (pseudo-inverse).
+
+    Eigenvalues below ``rcond`` times the largest count as zero.  The moments
+    are centred exactly per year before pooling, so the cut-off only has to
+    sit above double-precision rounding of the largest eigenvalue.
+    """
     w, v = np.linalg.eigh(sxx)
     top = max(w.max(), 0.0)
     keep = w > rcond * top
@@ -370,6 +375,19 @@ def feature_moments(lp: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
     return mean, std
 
 
+def centre_features(lp: DataFrame, p: int) -> DataFrame:
+    """Subtract each feature position's global mean from ``x``.
+
+    Moments accumulated from raw values lose every significant digit when a
+    feature's level dwarfs its spread (X'X - n m m' cancels); centring first
+    keeps them exact enough for the solvers.  Fits stay the same up to the
+    intercept, which absorbs the shift.
+    """
+    mean, _ = feature_moments(lp, p)
+    shift = F.array(*[F.lit(float(v)) for v in mean])
+    return lp.withColumn("x", F.zip_with("x", shift, lambda a, b: a - b))
+
+
 def random_fourier_features(lp: DataFrame, p: int, dim: int = 200, seed: int = 42,
                             gamma: float | None = None) -> DataFrame:
     """Replace ``x`` by random Fourier features of the standardized x (RBF kernel approximation).
@@ -396,3 +414,112 @@ def random_fourier_features(lp: DataFrame, p: int, dim: int = 200, seed: int = 4
             yield out
 
     return lp.mapInPandas(project, schema)
+
+
+def year_means(lp: DataFrame, specs: list[tuple[str, int]], p: int) -> dict:
+    """(n, mean x, mean y) per (target, horizon, year): a table bounded by targets x horizons x years x p."""
+    labels = [F.struct(F.lit(t).alias("target"), F.lit(h).alias("horizon"), F.col(f"_l{i}").alias("y"))
+              for i, (t, h) in enumerate(specs)]
+    rows = lp.select("year", "x", F.inline(F.array(*labels))).where(F.col("y").isNotNull())
+    agg = rows.select("target", "horizon", "year", "y", F.posexplode("x").alias("i", "v")).groupBy(
+        "target", "horizon", "year", "i").agg(F.sum("v").alias("sx"), F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
+    out: dict = {}
+    for r in agg.toLocalIterator():
+        k = (r["target"], r["horizon"], r["year"])
+        if k not in out:
+            out[k] = [r["n"], np.zeros(p), r["sy"] / r["n"]]
+        out[k][1][r["i"]] = r["sx"] / r["n"]
+    return {k: (float(v[0]), v[1], float(v[2])) for k, v in out.items()}
+
+
+def centred_moments_by_year(lp: DataFrame, specs: list[tuple[str, int]], p: int, means: dict) -> DataFrame:
+    """Per (target, horizon, year): moment blocks of x and y centred at that year's exact means."""
+    label_cols = [f"_l{i}" for i in range(len(specs))]
+    iu = np.triu_indices(p)
+    size = BLOCK
+
+    def block(batches):
+        acc: dict[tuple, np.ndarray] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x_all = np.vstack(pdf["x"].to_numpy()).astype("float64")
+            years = pdf["year"].to_numpy()
+            for i, (t, h) in enumerate(specs):
+                lab = pdf[label_cols[i]].to_numpy(dtype="float64", na_value=np.nan)
+                keep = ~np.isnan(lab)
+                if not keep.any():
+                    continue
+                for yr in np.unique(years[keep]):
+                    k = (t, h, int(yr))
+                    _, mx, my = means[k]
+                    sel = keep & (years == yr)
+                    x = x_all[sel] - mx
+                    y = lab[sel] - my
+                    vec = np.concatenate(([len(y), y.sum(), y @ y], x.sum(axis=0), x.T @ y, (x.T @ x)[iu]))
+                    acc[k] = acc[k] + vec if k in acc else vec
+        rows = [(*k, b // size, v[b : b + size]) for k, v in acc.items() for b in range(0, len(v), size)]
+        if rows:
+            yield pd.DataFrame(rows, columns=["target", "horizon", "year", "block", "m"])
+
+    blocks = lp.select("year", "x", *label_cols).mapInPandas(
+        block, "target string, horizon int, year int, block int, m array<double>")
+    return sum_blocks(blocks, ["target", "horizon", "year"])
+
+
+def pooled_fold_coefficients(per_year: DataFrame, means: dict, folds: DataFrame, p: int, model: str,
+                             groups: int | None = None) -> DataFrame:
+    """Coefficients of each fold, pooling its training years' centred moments exactly.
+
+    Each fit's group holds its years' moment blocks (bounded by the period
+    count); the pooled scatter is sum_y [C_y + n_y d_y d_y'] with d_y the
+    year mean's offset from the pooled mean, so no precision is lost to
+    large feature levels.  With ``groups`` the folds carry a ``group`` column
+    and years with year % groups == group are left out (inner fits).
+    """
+    from panelcast.session import ship_package
+
+    ship_package(per_year.sparkSession)
+    extra = ["group"] if groups else []
+    key = ["target", "horizon", "fold", *extra]
+    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year", *extra)
+    cond = (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh")) & (F.col("year") <= F.col("train_end_year"))
+    if groups:
+        cond = cond & (F.pmod(F.col("year"), F.lit(groups)) != F.col("group"))
+    j = per_year.join(F.broadcast(f), cond).select(*key, "year", "block", "m")
+    key_schema = ", ".join(f"{c} {t}" for c, t in j.select(*key).dtypes)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        from panelcast.operators.regression import SOLVERS, unpack
+
+        t, h = pdf["target"].iloc[0], int(pdf["horizon"].iloc[0])
+        parts = []
+        for yr, g in pdf.groupby("year"):
+            vec = np.concatenate([np.asarray(v, dtype="float64") for v in g.sort_values("block")["m"]])
+            n_y, mcx, mcy, c_y, cxy_y = unpack(vec, p)
+            ny, mx, my = means[(t, h, int(yr))]
+            parts.append((n_y, mx + mcx, my + mcy, c_y, cxy_y))
+        n = sum(q[0] for q in parts)
+        mx = sum(q[0] * q[1] for q in parts) / n
+        my = sum(q[0] * q[2] for q in parts) / n
+        sxx = np.zeros((p, p))
+        sxy = np.zeros(p)
+        for n_y, mx_y, my_y, c_y, cxy_y in parts:
+            d = mx_y - mx
+            sxx += c_y + n_y * np.outer(d, d)
+            sxy += cxy_y + n_y * d * (my_y - my)
+        b = SOLVERS[model](sxx, sxy, n)
+        row = {c: pdf[c].iloc[0] for c in key}
+        row["intercept"] = float(my - mx @ b)
+        row["coef"] = [float(v) for v in b]
+        return pd.DataFrame([row])
+
+    return j.groupBy(*key).applyInPandas(solve, f"{key_schema}, intercept double, coef array<double>")
+
+
+def exact_fold_coefficients(lp: DataFrame, specs: list[tuple[str, int]], p: int, folds: DataFrame,
+                            models: Sequence[str], groups: int | None = None) -> dict[str, DataFrame]:
+    """Coefficient tables for several models from one pair of passes over the rows."""
+    means = year_means(lp, specs, p)
+    per_year = centred_moments_by_year(lp, specs, p, means).checkpoint(eager=True)
+    return {m: pooled_fold_coefficients(per_year, means, folds, p, m, groups).checkpoint(eager=True) for m in models}

@@ -12,18 +12,22 @@ from panelcast.operators.panel import feature_columns
 from panelcast.plans import inputs
 
 OUT_COLUMNS = ("target", "horizon", "fold", "iso3", "year", "label", "prediction")
+BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression")
 
 
 def fold_design(spark: SparkSession, data_dir: str):
     """Feature panel with labels, the usable folds and the test rows of each fold.
 
-    The labelled panel is checkpointed once, since every fit reads it.
+    Feature vectors are centred by their global means, so the moment sums
+    do not cancel catastrophically for features with large levels; the
+    intercepts absorb the shift.  The labelled panel is checkpointed once,
+    since every fit reads it.
     """
     checkpoint_root(spark)
     fp = inputs.feature_panel(spark, data_dir)
     feats = [c for c in feature_columns() if c in fp.columns]
     lp, specs = regression.labelled_panel(fp, feats, TARGETS, HORIZONS)
-    lp = lp.checkpoint(eager=True)
+    lp = regression.centre_features(lp.checkpoint(eager=True), len(feats)).checkpoint(eager=True)
     keys = _keys_from_labels(lp, specs)
     folds = backtest.rolling_origin_folds(keys)
     roles = backtest.fold_assignment(keys, folds, extra=("label",))
@@ -40,9 +44,7 @@ def _keys_from_labels(lp: DataFrame, specs) -> DataFrame:
 
 
 def fitted_coefficients(spark: SparkSession, lp, specs, p: int, folds: DataFrame, model: str) -> DataFrame:
-    per_year = regression.moments_by_year(lp, specs, p)
-    mom = regression.moments_by_fold(per_year, folds).checkpoint(eager=True)
-    return regression.fit_distributed(mom, p, model)
+    return regression.exact_fold_coefficients(lp, specs, p, folds, [model])[model]
 
 
 def linear_model_backtest(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -124,10 +126,10 @@ def first_five_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the first five pooled regressors (four linear, one kernel), one design."""
     lp, specs, feats, folds, test = fold_design(spark, data_dir)
     p = len(feats)
-    mom = regression.moments_by_fold(regression.moments_by_year(lp, specs, p), folds).checkpoint(eager=True)
+    coef_tables = regression.exact_fold_coefficients(lp, specs, p, folds, BASE_LINEAR)
     parts = []
-    for model in ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression"):
-        coefs = regression.fit_distributed(mom, p, model)
+    for model in BASE_LINEAR:
+        coefs = coef_tables[model]
         parts.append(regression.predict(test, coefs).select(*OUT_COLUMNS).withColumn("model", F.lit(model)))
     z = regression.random_fourier_features(lp, p).checkpoint(eager=True)
     kcoefs = fitted_coefficients(spark, z, specs, 200, folds, "ridge_regression")
@@ -219,18 +221,14 @@ def score_latest_job(spark: SparkSession, data_dir: str, model_path: str | None
     )
 
 
-BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression")
-
-
 def _oof_predictions(spark, lp, specs, p, folds, groups: int = 3) -> DataFrame:
     """Out-of-fold predictions on each fold's training rows for the linear bases.
 
     Inner fit g of a fold leaves out the training years with year % groups == g
     and predicts exactly those rows.
     """
-    per_year = regression.moments_by_year(lp, specs, p).checkpoint(eager=True)
     inner = folds.crossJoin(spark.range(groups).select(F.col("id").cast("int").alias("group")))
-    mom = regression.moments_by_fold(per_year, inner, groups).checkpoint(eager=True)
+    inner_coefs = regression.exact_fold_coefficients(lp, specs, p, inner, BASE_LINEAR, groups)
     keys = _keys_from_labels(lp, specs)
     f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year")
     train = keys.join(F.broadcast(f), (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh"))
@@ -240,7 +238,7 @@ def _oof_predictions(spark, lp, specs, p, folds, groups: int = 3) -> DataFrame:
     train = train.join(lp.select("iso3", "year", "x"), ["iso3", "year"])
     out = None
     for model in BASE_LINEAR:
-        coefs = regression.fit_distributed(mom, p, model, key=("target", "horizon", "fold", "group"))
+        coefs = inner_coefs[model]
         pred = regression.predict(train, coefs, key=("target", "horizon", "fold", "group")).select(
             "target", "horizon", "fold", "iso3", "year", "label", F.col("prediction").alias(model))
         out = pred if out is None else out.join(pred.drop("label"), ["target", "horizon", "fold", "iso3", "year"])
@@ -260,13 +258,33 @@ def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "target", "horizon", "fold", F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"), F.col("label").alias("y"))
     stack_mom = regression.moments_by_key(oof, ["target", "horizon", "fold"], len(BASE_LINEAR)).checkpoint(eager=True)
     stacker = regression.fit_distributed(stack_mom, len(BASE_LINEAR), "ridge_regression")
-    mom = regression.moments_by_fold(regression.moments_by_year(lp, specs, p), folds).checkpoint(eager=True)
+    coef_tables = regression.exact_fold_coefficients(lp, specs, p, folds, BASE_LINEAR)
     base = None
     for model in BASE_LINEAR:
-        coefs = regression.fit_distributed(mom, p, model)
+        coefs = coef_tables[model]
         pred = regression.predict(test, coefs).select("target", "horizon", "fold", "iso3", "year", "label",
                                                        F.col("prediction").alias(model))
         base = pred if base is None else base.join(pred.drop("label"), ["target", "horizon", "fold", "iso3", "year"])
     stacked = base.select("target", "horizon", "fold", "iso3", "year", "label",
                           F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"))
     return regression.predict(stacked, stacker).select(*OUT_COLUMNS)
+
+
+def neural_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense network (one 32-unit ReLU layer) per target, horizon and fold, trained by parameter averaging."""
+    from panelcast.operators import neural
+
+    lp, specs, feats, folds, test = fold_design(spark, data_dir)
+    p = len(feats)
+    fold_list = [r.asDict() for r in folds.collect()]
+    x_mean, x_std = regression.feature_moments(lp, p)
+    train_keys = _keys_from_labels(lp, specs)
+    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year")
+    stats = train_keys.join(F.broadcast(f), (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh"))
+                            & (F.col("year") <= F.col("train_end_year"))).groupBy("target", "horizon", "fold").agg(
+        F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).collect()
+    y_stats = {(r["target"], r["horizon"], r["fold"]): (r["mu"], r["sd"] or 1.0) for r in stats}
+    weights = neural.train_networks(lp, specs, fold_list, p, x_mean, x_std, y_stats)
+    pred = neural.predict_networks(test.select("target", "horizon", "fold", "iso3", "year", "label", "x"),
+                                   weights, p, x_mean, x_std, y_stats)
+    return pred.select(*OUT_COLUMNS)

@@ -164,3 +164,18 @@ def test_metrics_csv_round_trip_is_exact(spark, small_dir):
     files.write_csv(src, path)
     back = files.read_csv(spark, path, SCHEMAS["model_metrics"])
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_large_level_features_stay_exact(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(50):
+        for year in range(2000, 2006):
+            x = [1e6 + rng.normal(), 5e4 + 10 * rng.normal(), rng.normal()]
+            rows.append((f"A{i:02d}", year, x, 2.0 * (x[0] - 1e6) - 0.1 * (x[1] - 5e4) + rng.normal(scale=0.01)))
+    lp = spark.createDataFrame(rows, "iso3 string, year int, x array<double>, _l0 double")
+    lp = regression.centre_features(lp, 3)
+    folds = spark.createDataFrame([("t", 5, 1, 2005, 2006)], "target string, horizon int, fold int, train_end_year int, test_year int")
+    mom = regression.moments_by_fold(regression.moments_by_year(lp, [("t", 5)], 3), folds)
+    fitted = regression.fit_all(mom, 3, regression.SOLVERS["linear_regression"])
+    assert np.allclose(fitted[0][4], [2.0, -0.1, 0.0], atol=1e-2)

@@ -146,6 +146,6 @@ def test_pipeline_keeps_clean_documents(spark, data_root, odd_docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), "stage")
         assert docs.columns == columns
-    assert {r["doc_id"] for r in docs.collect()} == {*range(10, 20), 1, 4, 5, 22, 24}
+    assert {r["doc_id"] for r in docs.collect()} == {*range(10, 20), 1, 3, 4, 5, 22, 24}
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert {r["doc_id"] for r in mixed.collect()} <= {r["doc_id"] for r in docs.collect()}

@@ -35,7 +35,7 @@ SLOTS = 1 << 20
 GROUP_BYTES = 1 << 19
 SLICE = 1 << 16
 PRIOR = np.float32(0.4)
-RATE = 0.02
+RATE = 0.2
 STEPS = 24
 GATES = 64
 CONTEXTS = 3
@@ -204,63 +204,80 @@ def _symbols(code: Code, texts: list[bytes]) -> tuple[list[list[bytes]], np.ndar
     return tokens, np.array([look(w, 0) for t in tokens for w in t], np.int64), np.cumsum(sizes) - sizes
 
 
-def _inputs(ones: np.ndarray, seen: np.ndarray, slots: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of a one per context, and the weight set. ``own`` takes the bit itself out of the counts."""
-    odds = np.empty(slots.shape, np.float32)
-    gate = np.zeros(slots.shape[1], np.int64)
-    for k in range(CONTEXTS):
-        one, all_ = ones[k][slots[k]], seen[k][slots[k]]
-        if own is not None:
-            one, all_ = one - own, all_ - 1
-        odds[k] = np.log((one + PRIOR) / (all_ - one + PRIOR))
-        if k:
-            gate = gate * 8 + np.minimum(np.log2(all_ + 1).astype(np.int64) // 2, 7)
-    return odds, gate
+@dataclass
+class Predictors:
+    """Log-odds of a one and a level of confidence, per context and slot.
+
+    With ``leave_out`` the tables are indexed by slot and bit, and that bit is
+    taken out of the counts: what a training text would see without itself.
+    """
+
+    odds: np.ndarray
+    level: np.ndarray
+    leave_out: bool
+
+    @classmethod
+    def of(cls, counts: np.ndarray, leave_out: bool) -> Predictors:
+        """``counts`` holds, per context, zeros and ones of each slot in turn."""
+        pairs = counts.reshape(CONTEXTS, SLOTS, 1, 2)
+        if leave_out:
+            pairs = np.maximum(pairs - np.eye(2, dtype=np.float32), 0)
+        odds = np.log((pairs[..., 1] + PRIOR) / (pairs[..., 0] + PRIOR)).reshape(CONTEXTS, -1)
+        level = np.minimum(np.log2(pairs.sum(axis=-1) + 1) // 2, 7).astype(np.uint8).reshape(CONTEXTS, -1)
+        return cls(odds, level, leave_out)
+
+    def inputs(self, slots: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-odds per context and bit, and the weight set of each bit."""
+        places = slots * 2 + bits if self.leave_out else slots
+        odds = np.stack([self.odds[k][places[k]] for k in range(CONTEXTS)])
+        return odds, self.level[1][places[1]] * np.uint8(8) + self.level[2][places[2]]
+
+
+def _mixed(weights: np.ndarray, gate: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    total = weights[:, 0][gate] * odds[0]
+    for k in range(1, CONTEXTS):
+        total += weights[:, k][gate] * odds[k]
+    return total
 
 
 def _zone(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
     """Cell of the refining map: weight set and rounded mixed log-odds."""
-    return gate * STEPS + np.clip(mixed + STEPS // 2, 0, STEPS - 1).astype(np.int64)
+    return gate * np.int32(STEPS) + np.clip(mixed + STEPS // 2, 0, STEPS - 1).astype(np.int32)
 
 
-def learn_mixer(train: DataFrame, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(ones, seen, weights, refined) from two passes over the training texts."""
+def learn_mixer(train: DataFrame, code: Code) -> tuple[Predictors, np.ndarray, np.ndarray]:
+    """(predictors, weights, refined) from two passes over the training texts."""
     context = train.sparkSession.sparkContext
     shared = context.broadcast(code)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.zeros((CONTEXTS, 2, SLOTS), np.uint32)
+        both = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
         for batch in groups(batches, "text", GROUP_BYTES):
             _, symbols, begins = _symbols(shared.value, as_bytes(batch.column("text")))
             _, bits, slots = _code_bits(shared.value, symbols, begins)
             for k in range(CONTEXTS):
-                np.add.at(both[k, 1], slots[k], np.uint32(1))
-                np.add.at(both[k, 0], slots[k][bits == 1], np.uint32(1))
+                np.add.at(both[k], slots[k] * 2 + bits, np.uint32(1))
         parts = both.reshape(-1, SLICE)
         yield _parts({i: parts[i] for i in np.flatnonzero(parts.any(axis=1)).tolist()})
 
     counts = np.zeros((CONTEXTS * 2 * SLOTS // SLICE, SLICE), np.float32)
     for part, values in _summed(train.select("text").mapInArrow(count, "part long, values binary")).items():
         counts[part] = values
-    counts = counts.reshape(CONTEXTS, 2, SLOTS)
-    tables = context.broadcast(counts)
+    tables = context.broadcast(Predictors.of(counts, True))
 
     def adapt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS)
         mass = np.zeros(GATES)
         zones = np.zeros((2, GATES * STEPS))
-        ones, seen = tables.value[:, 0], tables.value[:, 1]
         for batch in groups(batches, "text", GROUP_BYTES):
             _, symbols, begins = _symbols(shared.value, as_bytes(batch.column("text")))
             _, bits, slots = _code_bits(shared.value, symbols, begins)
-            odds, gate = _inputs(ones, seen, slots, bits.astype(np.float32))
+            odds, gate = tables.value.inputs(slots, bits)
             number = np.bincount(gate, minlength=GATES)
-            for step in range(4):
-                mixed = (weights.astype(np.float32)[gate].T * odds).sum(axis=0)
-                error = bits - 1 / (1 + np.exp(-mixed))
-                for k in range(CONTEXTS):
-                    slope = np.bincount(gate, error * odds[k], GATES)
-                    weights[:, k] += slope / np.maximum(1, number) * RATE * 4
+            mixed = _mixed(weights.astype(np.float32), gate, odds)
+            error = bits - 1 / (1 + np.exp(-mixed))
+            for k in range(CONTEXTS):
+                weights[:, k] += np.bincount(gate, error * odds[k], GATES) / np.maximum(1, number) * RATE
             zone = _zone(mixed, gate)
             zones[0] += np.bincount(zone, bits, GATES * STEPS)
             zones[1] += np.bincount(zone, minlength=GATES * STEPS)
@@ -274,7 +291,7 @@ def learn_mixer(train: DataFrame, code: Code) -> tuple[np.ndarray, np.ndarray, n
     weights = np.where(mass[:, None] > 0, weights.reshape(GATES, CONTEXTS) / np.maximum(mass, 1)[:, None], 1 / CONTEXTS)
     one, all_ = zones.reshape(2, -1)
     middle = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) - STEPS / 2 + 0.5))), GATES)
-    return counts[:, 0], counts[:, 1], weights.astype(np.float32), ((one + 50 * middle) / (all_ + 50)).astype(np.float32)
+    return Predictors.of(counts, False), weights.astype(np.float32), ((one + 50 * middle) / (all_ + 50)).astype(np.float32)
 
 
 def score_texts(
@@ -302,14 +319,14 @@ def score_texts(
     unseen, size = code.other_once, max(1, code.other_tokens)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, (ones, seen, weights, refined) = shared.value, model.value
+        code, (predictors, weights, refined) = shared.value, model.value
         own = np.log10(code.counts + 1.0)
         for batch in groups(batches, "text", GROUP_BYTES):
             texts = as_bytes(batch.column("text"))
             tokens, symbols, begins = _symbols(code, texts)
             token, bits, slots = _code_bits(code, symbols, begins)
-            odds, gate = _inputs(ones, seen, slots, None)
-            mixed = (weights[gate].T * odds).sum(axis=0)
+            odds, gate = predictors.inputs(slots, bits)
+            mixed = _mixed(weights, gate, odds)
             chance = (1 / (1 + np.exp(-mixed)) + refined[_zone(mixed, gate)]) / 2
             score = np.bincount(token, np.log10(np.where(bits == 1, chance, 1 - chance)), len(symbols))
             spelled = np.flatnonzero((symbols == 0) | (symbols >= len(code.sizes)))

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,21 +29,29 @@ from panelcast.llm.storage import stored
 from panelcast.llm.words import as_bytes, groups, mix
 from panelcast.session import ship_package
 
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1 << 17
 CODED_WORDS = 1 << 16
 COMMON_WORDS = 32
-SLOTS = 1 << 20
+SLOT_BITS = 19
+SLOTS = 1 << SLOT_BITS
 GROUP_BYTES = 1 << 19
 SLICE = 1 << 16
 PRIOR = np.float32(0.4)
 RATE = 0.2
 STEPS = 24
-GATES = 64
+GATES = 16
 CONTEXTS = 3
 LETTER_CONTEXTS = 4096
 END = b""
 
 
+class Index(dict):
+    """Symbol of each known word; any other word is the escape."""
+
+    def __missing__(self, word: bytes) -> int:
+        return 0
+
+
 @dataclass
 class Code:
     """Known words with counts, and the Huffman code of the most frequent ones.
@@ -50,7 +59,7 @@ class Code:
     Symbol 0 is the escape, symbol 1 the end of a text.
     """
 
-    index: dict[bytes, int]
+    index: Index
     counts: np.ndarray
     first: np.ndarray
     sizes: np.ndarray
@@ -91,7 +100,7 @@ def huffman(weights: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
             bits.append(bit)
         sizes.append(len(nodes) - begin)
     sizes = np.array(sizes, np.int64)
-    return np.cumsum(sizes) - sizes, sizes, np.array(nodes, np.int64), np.array(bits, np.int8)
+    return np.cumsum(sizes) - sizes, sizes, np.array(nodes, np.uint32), np.array(bits, np.int8)
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -112,7 +121,7 @@ def _vocabulary(train: DataFrame) -> DataFrame:
     return train.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _summed(partials: DataFrame) -> dict[int, np.ndarray]:
+def _summed(partials: DataFrame) -> Iterator[tuple[int, np.ndarray]]:
     """Sum rows (part, values) of float32 or int32 blobs per part; the parts are bounded by the model's size."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +132,8 @@ def _summed(partials: DataFrame) -> dict[int, np.ndarray]:
                 total[part] = total[part] + add if part in total else add.astype(np.float64 if part < 0 else np.uint64)
         yield _parts(total)
 
-    rows = partials.repartition("part").mapInArrow(run, "part long, values binary").toLocalIterator()
-    return {r["part"]: np.frombuffer(r["values"], np.float64 if r["part"] < 0 else np.uint64) for r in rows}
+    for r in partials.repartition("part").mapInArrow(run, "part long, values binary").toLocalIterator():
+        yield r["part"], np.frombuffer(r["values"], np.float64 if r["part"] < 0 else np.uint64)
 
 
 def _parts(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -146,7 +155,15 @@ def _letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def learn_code(vocabulary: DataFrame, known_words: int, coded_words: int) -> Code:
     total = vocabulary.agg(F.sum("n"), F.count(F.lit(1))).first()
-    top = vocabulary.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(known_words).toPandas()
+    # The least count that at most known_words words reach: no word is cut off among its equals.
+    within = vocabulary.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator()
+    least, reached = 1 << 62, 0
+    for row in within:
+        reached += row["count"]
+        if reached > known_words:
+            break
+        least = row["n"]
+    top = vocabulary.where((F.length("word") > 0) & (F.col("n") >= least)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     ends = vocabulary.where(F.length("word") == 0).first()
     words, counts = [None, END, *top["word"].map(bytes)], [0, ends["n"] if ends else 0, *top["n"].tolist()]
     # Words seen once stay uncoded: their share is the chance of a word not seen before.
@@ -164,12 +181,12 @@ def learn_code(vocabulary: DataFrame, known_words: int, coded_words: int) -> Cod
         yield _parts(dict(enumerate(after)))
 
     rare = vocabulary.where(F.col("n") <= floor)
-    after = _summed(rare.select("word").mapInArrow(run, "part long, values binary"))
+    after = dict(_summed(rare.select("word").mapInArrow(run, "part long, values binary")))
     two, one = (after.get(i, np.zeros(256 * n, np.uint64)).reshape(n, 256) for i, n in enumerate((LETTER_CONTEXTS, 256)))
     one = (one + 0.05) / (one.sum(axis=1, keepdims=True) + 0.05 * 256)
     once = vocabulary.where("n = 1").count()
     return Code(
-        {w: i for i, w in enumerate(words) if i}, np.array(counts, np.int64), *huffman([others + 1, *(c + 1 for c in counts[1:coded])]),
+        Index((w, i) for i, w in enumerate(words) if i), np.array(counts, np.int64), *huffman([others + 1, *(c + 1 for c in counts[1:coded])]),
         tokens, total[1] or 0, others, min(0.5, (once + 1) / (others + 2)), two.astype(np.float32).ravel(), one.astype(np.float32).ravel(),
     )
 
@@ -178,8 +195,9 @@ def _code_bits(code: Code, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.
     """(token of each bit, bit, slot per context) for the coded symbols of a group of texts."""
     coded = np.where(symbols < len(code.sizes), symbols, 0)
     sizes = code.sizes[coded]
-    token = np.repeat(np.arange(len(coded)), sizes)
-    path = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + code.first[coded][token]
+    token = np.repeat(np.arange(len(coded), dtype=np.int32), sizes)
+    path = np.repeat((code.first[coded] + sizes - np.cumsum(sizes)).astype(np.int32), sizes)
+    path += np.arange(len(token), dtype=np.int32)
     place = np.arange(len(coded))
     begin = np.zeros(len(coded), np.int64)
     begin[begins] = begins
@@ -188,52 +206,37 @@ def _code_bits(code: Code, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.
     recent = np.concatenate(([-1], np.maximum.accumulate(common)[:-1]))
     recent = np.where(recent >= begin, coded[recent], 0)
     before = np.where(place > begin, np.concatenate(([0], symbols[:-1])), 1)
-    node = code.nodes[path].astype(np.uint64)
+    node = code.nodes[path]
     slots = np.empty((CONTEXTS, len(path)), np.int32)
-    slots[0] = node % np.uint64(SLOTS)
+    slots[0] = node & np.uint32(SLOTS - 1)
+    node *= np.uint32(0x9E3779B1)
     for k, context in ((1, recent), (2, before)):
-        salted = mix((context + (k << 40)).astype(np.uint64))
-        slots[k] = ((salted[token] + node) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+        salted = np.repeat(mix((context + (k << 24)).astype(np.uint64)).astype(np.uint32), sizes)
+        salted += node
+        salted ^= salted >> np.uint32(15)
+        salted *= np.uint32(0x85EBCA6B)
+        slots[k] = salted >> np.uint32(32 - SLOT_BITS)
     return token, code.bits[path], slots
 
 
 def _symbols(code: Code, texts: list[bytes]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
     tokens = [tokens_of(t) for t in texts]
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    look = code.index.get
-    return tokens, np.array([look(w, 0) for t in tokens for w in t], np.int64), np.cumsum(sizes) - sizes
+    symbols = np.fromiter(map(code.index.__getitem__, chain.from_iterable(tokens)), np.int32, sizes.sum())
+    return tokens, symbols, np.cumsum(sizes) - sizes
 
 
-@dataclass
-class Predictors:
-    """Log-odds of a one and a level of confidence, per context and slot.
+def _odds(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of a one from zeros and ones side by side."""
+    return np.log((counts[..., 1] + PRIOR) / (counts[..., 0] + PRIOR))
 
-    With ``leave_out`` the tables are indexed by slot and bit, and that bit is
-    taken out of the counts: what a training text would see without itself.
-    """
 
-    odds: np.ndarray
-    level: np.ndarray
-    leave_out: bool
+def _level(counts: np.ndarray) -> np.ndarray:
+    """How well a context is known: the weight set to mix with."""
+    return np.minimum(np.log2(counts[..., 0] + counts[..., 1] + np.float32(1)), GATES - 1).astype(np.uint8)
 
-    @classmethod
-    def of(cls, counts: np.ndarray, leave_out: bool) -> Predictors:
-        """``counts`` holds, per context, zeros and ones of each slot in turn."""
-        pairs = counts.reshape(CONTEXTS, SLOTS, 1, 2)
-        if leave_out:
-            pairs = np.maximum(pairs - np.eye(2, dtype=np.float32), 0)
-        odds = np.log((pairs[..., 1] + PRIOR) / (pairs[..., 0] + PRIOR)).reshape(CONTEXTS, -1)
-        level = np.minimum(np.log2(pairs.sum(axis=-1) + 1) // 2, 7).astype(np.uint8).reshape(CONTEXTS, -1)
-        return cls(odds, level, leave_out)
 
-    def inputs(self, slots: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds per context and bit, and the weight set of each bit."""
-        places = slots * 2 + bits if self.leave_out else slots
-        odds = np.stack([self.odds[k][places[k]] for k in range(CONTEXTS)])
-        return odds, self.level[1][places[1]] * np.uint8(8) + self.level[2][places[2]]
-
-
-def _mixed(weights: np.ndarray, gate: np.ndarray, odds: np.ndarray) -> np.ndarray:
+def _mixed(weights: np.ndarray, gate: np.ndarray, odds: Sequence[np.ndarray]) -> np.ndarray:
     total = weights[:, 0][gate] * odds[0]
     for k in range(1, CONTEXTS):
         total += weights[:, k][gate] * odds[k]
@@ -245,53 +248,52 @@ def _zone(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
     return gate * np.int32(STEPS) + np.clip(mixed + STEPS // 2, 0, STEPS - 1).astype(np.int32)
 
 
-def learn_mixer(train: DataFrame, code: Code) -> tuple[Predictors, np.ndarray, np.ndarray]:
-    """(predictors, weights, refined) from two passes over the training texts."""
-    context = train.sparkSession.sparkContext
-    shared = context.broadcast(code)
+def learn_mixer(train: DataFrame, code: Code) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(log-odds, levels, weights, refined) from one pass over the training texts.
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
-        for batch in groups(batches, "text", GROUP_BYTES):
-            _, symbols, begins = _symbols(shared.value, as_bytes(batch.column("text")))
-            _, bits, slots = _code_bits(shared.value, symbols, begins)
-            for k in range(CONTEXTS):
-                np.add.at(both[k], slots[k] * 2 + bits, np.uint32(1))
-        parts = both.reshape(-1, SLICE)
-        yield _parts({i: parts[i] for i in np.flatnonzero(parts.any(axis=1)).tolist()})
-
-    counts = np.zeros((CONTEXTS * 2 * SLOTS // SLICE, SLICE), np.float32)
-    for part, values in _summed(train.select("text").mapInArrow(count, "part long, values binary")).items():
-        counts[part] = values
-    tables = context.broadcast(Predictors.of(counts, True))
+    Each task reads its texts in order: it predicts a group of texts from what
+    it has counted so far, moves the weights against the error, and then counts
+    the group.  So weights are only ever judged on texts not yet counted.
+    """
+    shared = train.sparkSession.sparkContext.broadcast(code)
 
     def adapt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((CONTEXTS, SLOTS, 2), np.uint32)
         weights = np.full((GATES, CONTEXTS), 1 / CONTEXTS)
         mass = np.zeros(GATES)
         zones = np.zeros((2, GATES * STEPS))
         for batch in groups(batches, "text", GROUP_BYTES):
             _, symbols, begins = _symbols(shared.value, as_bytes(batch.column("text")))
             _, bits, slots = _code_bits(shared.value, symbols, begins)
-            odds, gate = tables.value.inputs(slots, bits)
-            number = np.bincount(gate, minlength=GATES)
+            seen = [counts[k].view(np.uint64)[slots[k], 0].view(np.uint32).reshape(-1, 2).astype(np.float32) for k in range(CONTEXTS)]
+            odds, gate = [_odds(x) for x in seen], _level(seen[-1])
             mixed = _mixed(weights.astype(np.float32), gate, odds)
             error = bits - 1 / (1 + np.exp(-mixed))
+            number = np.bincount(gate, minlength=GATES)
             for k in range(CONTEXTS):
                 weights[:, k] += np.bincount(gate, error * odds[k], GATES) / np.maximum(1, number) * RATE
+                np.add.at(counts[k].reshape(-1), slots[k] * 2 + bits, np.uint32(1))
             zone = _zone(mixed, gate)
             zones[0] += np.bincount(zone, bits, GATES * STEPS)
             zones[1] += np.bincount(zone, minlength=GATES * STEPS)
             mass += number
         yield _parts({-1: np.concatenate([(weights * mass[:, None]).ravel(), mass, zones.ravel()])})
+        parts = counts.reshape(-1, SLICE)
+        yield _parts({i: parts[i] for i in np.flatnonzero(parts.any(axis=1)).tolist()})
 
-    total = _summed(train.select("text").mapInArrow(adapt, "part long, values binary")).get(-1)
-    if total is None:
-        total = np.zeros(GATES * (CONTEXTS + 1) + 2 * GATES * STEPS)
+    total = np.zeros(GATES * (CONTEXTS + 1) + 2 * GATES * STEPS)
+    counts = np.zeros((CONTEXTS * SLOTS * 2 // SLICE, SLICE), np.float32)
+    for part, values in _summed(train.select("text").mapInArrow(adapt, "part long, values binary")):
+        if part < 0:
+            total = values
+        else:
+            counts[part] = values
     weights, mass, zones = np.split(total, [GATES * CONTEXTS, GATES * (CONTEXTS + 1)])
     weights = np.where(mass[:, None] > 0, weights.reshape(GATES, CONTEXTS) / np.maximum(mass, 1)[:, None], 1 / CONTEXTS)
     one, all_ = zones.reshape(2, -1)
     middle = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) - STEPS / 2 + 0.5))), GATES)
-    return Predictors.of(counts, False), weights.astype(np.float32), ((one + 50 * middle) / (all_ + 50)).astype(np.float32)
+    counts = counts.reshape(CONTEXTS, SLOTS, 2)
+    return np.array([_odds(c) for c in counts]), _level(counts[-1]), weights.astype(np.float32), ((one + 50 * middle) / (all_ + 50)).astype(np.float32)
 
 
 def score_texts(
@@ -319,13 +321,13 @@ def score_texts(
     unseen, size = code.other_once, max(1, code.other_tokens)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, (predictors, weights, refined) = shared.value, model.value
+        code, (odds_of, levels, weights, refined) = shared.value, model.value
         own = np.log10(code.counts + 1.0)
         for batch in groups(batches, "text", GROUP_BYTES):
             texts = as_bytes(batch.column("text"))
             tokens, symbols, begins = _symbols(code, texts)
             token, bits, slots = _code_bits(code, symbols, begins)
-            odds, gate = predictors.inputs(slots, bits)
+            odds, gate = [odds_of[k][slots[k]] for k in range(CONTEXTS)], levels[slots[-1]]
             mixed = _mixed(weights, gate, odds)
             chance = (1 / (1 + np.exp(-mixed)) + refined[_zone(mixed, gate)]) / 2
             score = np.bincount(token, np.log10(np.where(bits == 1, chance, 1 - chance)), len(symbols))

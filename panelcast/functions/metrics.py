@@ -22,14 +22,23 @@ def mae(y: str | Column, p: str | Column) -> Column:
     return F.avg(F.abs(_c(y) - _c(p)))
 
 
+def is_constant(x: str | Column) -> Column:
+    """Whether all non-null values of the group are equal.
+
+    Merging partial variances can leave a tiny rest for equal values, so a
+    variance of exactly 0 is no test for this.
+    """
+    return F.min(_c(x)) == F.max(_c(x))
+
+
 def r2(y: str | Column, p: str | Column) -> Column:
-    """1 - SSres/SStot; 0.0 when SStot is 0; may be negative.
+    """1 - SSres/SStot; 0.0 when all actuals are equal; may be negative.
 
     SStot = n * var_pop(y) keeps the one-pass, numerically stable variance.
     """
     ss_res = F.sum(F.pow(_c(y) - _c(p), 2))
     ss_tot = F.var_pop(_c(y)) * F.count(_c(y))
-    return F.when(ss_tot == 0, F.lit(0.0)).otherwise(F.lit(1.0) - F.try_divide(ss_res, ss_tot))
+    return F.when(is_constant(y), F.lit(0.0)).otherwise(F.lit(1.0) - F.try_divide(ss_res, ss_tot))
 
 
 def mape(y: str | Column, p: str | Column) -> Column:
@@ -58,4 +67,4 @@ def safe_corr(x: str | Column, y: str | Column) -> Column:
     vx = F.var_pop(xm)
     vy = F.var_pop(ym)
     corr = F.try_divide(cov, F.sqrt(vx * vy))
-    return F.when((F.count(xm) >= 2) & (vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
+    return F.when((F.count(xm) >= 2) & ~is_constant(xm) & ~is_constant(ym), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import INDICATORS, SIDE_TABLES
 from panelcast.operators.panel import area_window, filled, forward_filled, rolling_mean
+from panelcast.functions.metrics import is_constant
 from panelcast.operators.stats import exact_quantile
 
 
@@ -208,7 +209,7 @@ def standardize_stats(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     aggs = []
     for m in measures:
         aggs.append(F.avg(m).alias(f"{m}__mean"))
-        aggs.append(F.stddev_pop(m).alias(f"{m}__std"))
+        aggs.append(F.when(is_constant(m), 0.0).otherwise(F.stddev_pop(m)).alias(f"{m}__std"))
     return df.agg(*aggs)
 
 
@@ -301,3 +302,42 @@ def top_entities(clean_obs: DataFrame, k: int = 10) -> DataFrame:
     at = clean_obs.join(F.broadcast(latest), "year", "left_semi").where(F.col("value").isNotNull())
     w = Window.partitionBy("indicator").orderBy(F.desc("value"), F.asc("iso3"))
     return at.select("indicator", F.row_number().over(w).alias("rank"), "iso3", "value").where(F.col("rank") <= k)
+
+
+def distinct_values(tables: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """(source, field, value, position): the distinct values of some columns per table.
+
+    Numbers come in numeric order, text in code point order.  A field has few
+    distinct values next to its table's rows, so numbering them is cheap.
+    """
+    out = None
+    for source, (df, fields) in tables.items():
+        for field in fields:
+            place = F.row_number().over(Window.partitionBy("source", "field").orderBy(field))
+            part = df.select(field).where(F.col(field).isNotNull()).distinct().select(F.lit(source).alias("source"), F.lit(field).alias("field"), field)
+            part = part.select("source", "field", F.col(field).cast("string").alias("value"), place.alias("position"))
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def complete_cases(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows without a null in the given columns, or in any column."""
+    return df.dropna(subset=list(columns) if columns else None)
+
+
+def modelling_table(filled: DataFrame, indicators: Sequence[str] = INDICATORS) -> DataFrame:
+    """Wide complete rows for model fitting from filled (indicator, iso3, year, value) rows.
+
+    Adds the year scaled to 0..1, the decade, the digital workforce ratio, and
+    unemployment and income one and two rows earlier in the same area.
+    """
+    wide = filled.groupBy("iso3", "year").agg(*[F.max(F.when(F.col("indicator") == i, F.col("value"))).alias(i) for i in indicators])
+    span = filled.agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
+    by_year = Window.partitionBy("iso3").orderBy("year")
+    lags = [F.lag(c, k).over(by_year).alias(f"{c}_lag{k}") for c in ("unemployment_rate", "gdp_per_capita") for k in (1, 2)]
+    rows = wide.crossJoin(F.broadcast(span)).select(
+        "iso3", "year", *indicators, F.try_divide(F.col("year") - F.col("_first"), F.col("_last") - F.col("_first")).alias("year_norm"),
+        (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade"),
+        (F.col("internet_users") * F.col("labor_force_participation") / 100).alias("digital_workforce_ratio"), *lags,
+    )
+    return complete_cases(rows)

@@ -68,7 +68,7 @@ def filled(c: str, w, entity: str = "iso3") -> Column:
     than once per row.
     """
     fwd = F.last(F.col(c), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    bwd = F.first(F.col(c), ignorenulls=True).over(Window.partitionBy(entity))
+    bwd = F.first(F.col(c), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return F.coalesce(fwd, bwd)
 
 
@@ -139,7 +139,7 @@ def feature_expressions(measures: Sequence[str], entity: str = "iso3", period: s
     w = f"PARTITION BY {_q(entity)} ORDER BY {_q(period)}"
     fill = [
         f"coalesce(last({_q(m)}, true) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
-        f"first({_q(m)}, true) OVER (PARTITION BY {_q(entity)})) AS {_q(m)}"
+        f"first({_q(m)}, true) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS {_q(m)}"
         for m in measures
     ]
     lags = [f"lag({_q(m)}, {k}) OVER ({w}) AS {_q(f'{m}_lag{k}')}" for m in measures for k in LAGS]

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.metrics import mae, mape, r2, rmse, safe_corr, tolerance_accuracy
+from panelcast.functions.metrics import is_constant, mae, mape, r2, rmse, safe_corr, tolerance_accuracy
 from panelcast.operators.stats import global_positions
 
 Z95 = 1.959963984540054  # two-sided 95 percent normal quantile
@@ -101,9 +101,10 @@ def calibration_line(forecasts: DataFrame) -> DataFrame:
         F.avg("y_true").alias("_mx"),
         F.avg("y_pred").alias("_my"),
         safe_corr("y_true", "y_pred").alias("_corr"),
+        is_constant("y_true").alias("_constant"),
     )
     slope = F.col("_cxy") / F.col("_vx")
-    return g.where((F.col("n") >= 2) & (F.col("_vx") > 0)).select(
+    return g.where((F.col("n") >= 2) & ~F.col("_constant")).select(
         "iso3", "target", "horizon", "n",
         slope.alias("slope"),
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),

@@ -34,25 +34,25 @@ def _tag_positions(sorted_df: DataFrame) -> DataFrame:
     return tagged.checkpoint(eager=True)
 
 
-def ranked_within_groups(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Add ``rank0`` (0-based rank of ``value`` inside its group) and ``n`` (group size).
+def value_positions(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Distinct values per group with the 0-based positions they take: ``first`` to ``last`` of ``n``.
 
-    ``df`` must hold only non-null values.  Ties get distinct consecutive ranks.
+    Equal values are counted before anything is sorted, so a value that most
+    rows share is one row.
     """
     groups = list(groups)
-    sorted_df = df.select(*groups, value).repartitionByRange(*groups, value).sortWithinPartitions(*groups, value)
-    tagged = _tag_positions(sorted_df)
-    blocks = tagged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
+    counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    tagged = _tag_positions(counts.repartitionByRange(*groups, value).sortWithinPartitions(*groups, value))
+    blocks = tagged.groupBy("_pid", *groups).agg(F.sum("_cnt").alias("_rows"))
     w = Window.partitionBy(*groups).orderBy("_pid")
     offsets = blocks.select(
-        "_pid",
-        *groups,
-        "_first",
-        (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_before"),
-        F.sum("_cnt").over(Window.partitionBy(*groups)).alias("n"),
+        "_pid", *groups, (F.sum("_rows").over(w) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(*groups)).alias("n"),
     )
-    return tagged.join(offsets, ["_pid", *groups]).select(
-        *groups, value, (F.col("_before") + F.col("_pos") - F.col("_first")).alias("rank0"), "n"
+    upto = F.sum("_cnt").over(Window.partitionBy("_pid", *groups).orderBy("_pos"))
+    last = F.col("_before") + F.col("_upto") - 1
+    return tagged.withColumn("_upto", upto).join(offsets, ["_pid", *groups]).select(
+        *groups, value, (last - F.col("_cnt") + 1).alias("first"), last.alias("last"), "n"
     )
 
 
@@ -62,18 +62,10 @@ def exact_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float, n
     q = 0.5 gives the median, the mean of the two middle values for even n.
     """
     groups = list(groups)
-    ranked = ranked_within_groups(df.where(F.col(value).isNotNull()), groups, value)
+    placed = value_positions(df.where(F.col(value).isNotNull()), groups, value)
     pos = F.lit(q) * (F.col("n") - 1)
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
-    picked = ranked.where((F.col("rank0") == lo) | (F.col("rank0") == hi)).select(
-        *groups, value, "rank0", lo.alias("_lo"), hi.alias("_hi"), (pos - lo).alias("_frac")
-    )
-    agg = picked.groupBy(*groups).agg(
-        F.max(F.when(F.col("rank0") == F.col("_lo"), F.col(value))).alias("_vlo"),
-        F.max(F.when(F.col("rank0") == F.col("_hi"), F.col(value))).alias("_vhi"),
-        F.max("_frac").alias("_frac"),
-    )
+    at = lambda place: F.max(F.when((F.col("first") <= place) & (F.col("last") >= place), F.col(value)))
+    agg = placed.groupBy(*groups).agg(at(F.floor(pos)).alias("_vlo"), at(F.ceil(pos)).alias("_vhi"), F.max(pos - F.floor(pos)).alias("_frac"))
     return agg.select(
         *groups, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(name)
     )

@@ -173,3 +173,17 @@ def entity_slice_job(spark: SparkSession, data_dir: str, areas: Sequence[str] |
 def build_feature_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling panel: enriched, filled, with lags 1-3 and 3/5-row rolling means of every measure."""
     return inputs.feature_panel(spark, data_dir)
+
+
+def filter_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values to pick from: areas of the panel, and areas, targets and horizons of stored results."""
+    return explore.distinct_values({
+        "panel": (inputs.observations(spark, data_dir).where("year IS NOT NULL"), ["iso3"]),
+        "forecasts": (inputs.forecasts(spark, data_dir), ["iso3", "target", "horizon"]),
+        "metrics": (inputs.metrics(spark, data_dir), ["target", "horizon"]),
+    })
+
+
+def modelling_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled panel with time, interaction and lag features, complete rows only."""
+    return explore.modelling_table(fill_forward_median_job(spark, data_dir))

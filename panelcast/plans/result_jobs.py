@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import audit, results
 from panelcast.operators.observations import clean_observations
 from panelcast.plans import inputs
-from panelcast.session import checkpoint_root
+from panelcast.session import checkpoint_root, scratch_path
 
 
 def demographic_parity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +92,13 @@ def bias_audit_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_audit_report_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Audit findings that fire, or one all-clear row.
 
-    With ``out_path`` the full audit (every measure and the findings) is also
-    written there as one nested JSON document.
+    The full audit, every measure and the findings, is written to ``out_path``
+    (by default beneath the checkpoint folder) as one nested JSON document.
     """
     measures = bias_audit_measures(spark, data_dir).cache()
     findings = audit.audit_findings(measures)
-    if out_path:
-        doc = audit.audit_report_document(measures, findings)
-        doc.coalesce(1).write.mode("overwrite").json(out_path)
+    doc = audit.audit_report_document(measures, findings)
+    doc.coalesce(1).write.json(out_path or scratch_path(spark, "bias-audit"))
     return findings
 
 
@@ -158,9 +157,7 @@ def result_filter_job(
     horizons: Sequence[int] | None = None,
     models: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Stored forecasts filtered by any supplied lists (by default two targets, horizon 5)."""
-    if iso3s is None and targets is None and horizons is None and models is None:
-        targets, horizons = ["unemployment_rate", "gdp_per_capita"], [5]
+    """Stored forecasts filtered by any supplied lists; an absent list does not filter."""
     return results.result_filter(inputs.forecasts(spark, data_dir), iso3s, targets, horizons, models)
 
 

@@ -8,7 +8,8 @@ from panelcast.catalog import INDICATORS
 from panelcast.operators import whatif
 from panelcast.operators.panel import panel_base_measures
 from panelcast.plans import inputs
-from panelcast.session import checkpoint_root
+from panelcast.session import checkpoint_root, scratch_path
+from panelcast.sources import files
 
 
 def _start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -23,9 +24,9 @@ def _start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     return fp.select("iso3", "year", *measures).checkpoint(eager=True), measures
 
 
-def _write(df: DataFrame, out_path: str | None) -> None:
-    if out_path:
-        df.write.mode("overwrite").partitionBy("scenario").parquet(out_path)
+def _written(df: DataFrame, out_path: str | None) -> DataFrame:
+    """Write projections by scenario, by default beneath the checkpoint folder, and read them back."""
+    return files.written(df, out_path or scratch_path(df.sparkSession, "projections"), ["scenario"])
 
 
 def extend_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +38,14 @@ def project_tech_scenarios_job(spark: SparkSession, data_dir: str, out_path: str
     """20-year projections under the baseline, technology and work-model presets."""
     start, measures = _start(spark, data_dir)
     out = whatif.project_scenarios(start, whatif.TECH_PRESETS, 20, measures)
-    _write(out, out_path)
-    return out
+    return _written(out, out_path)
 
 
 def project_policy_scenarios_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """20-year projections under the green, skills-gap and education presets."""
     start, measures = _start(spark, data_dir)
     out = whatif.project_scenarios(start, whatif.POLICY_PRESETS, 20, measures)
-    _write(out, out_path)
-    return out
+    return _written(out, out_path)
 
 
 def project_recession_shock_job(spark: SparkSession, data_dir: str) -> DataFrame:

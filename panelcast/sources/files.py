@@ -9,13 +9,18 @@ from pyspark.sql import types as T
 
 # NULL is written as \N and an empty string as "", so the two stay distinct;
 # quotes are doubled inside quoted fields, so text with commas or quotes survives.
-CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "emptyValue": '""'}
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "mode": "FAILFAST"}
+# White space at the ends of a value and line breaks inside it are kept.
+_CSV = {
+    "header": "true", "quote": '"', "escape": '"', "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+CSV_WRITE_OPTIONS = {**_CSV, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**_CSV, "mode": "FAILFAST", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Headed CSV folder; an existing one is an error, never overwritten."""
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -24,12 +29,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def write_json_document(df: DataFrame, path: str) -> None:
-    """One-row DataFrame written as a single JSON document."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+def written(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` and return the written copy, so that it is computed once."""
+    write_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -45,6 +45,16 @@ def start_page_stream(
     return writer.start()
 
 
+def start_table_stream(spark: SparkSession, path: str, out_dir: str, checkpoint_dir: str):
+    """Stream a pages table that is either a folder of part files or a single file."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jvm_path)
+    if status.isDirectory():
+        return start_page_stream(spark, path, out_dir, checkpoint_dir)
+    folder, name = path.rsplit("/", 1)
+    return start_page_stream(spark, folder, out_dir, checkpoint_dir, source_glob=name)
+
+
 def read_stream_output(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = spark.read.parquet(f"{out_dir}/rows").drop("batch")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine").drop("batch")

@@ -14,7 +14,7 @@ import corpus_pipeline
 from panelcast.llm.decontaminate import benchmark_overlaps, drop_contaminated
 from panelcast.llm.html_text import main_text
 from panelcast.llm.mixing import mix_sources, write_out_mix
-from panelcast.llm.pii import all_spans, base_spans, find_personal_data, mask, reliabilities
+from panelcast.llm.pii import base_spans, find_personal_data, mask, reliabilities
 from panelcast.llm.storage import stored
 from panelcast.llm.warc import read_archives, write_archives
 from panelcast.session import scratch_path

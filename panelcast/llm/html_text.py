@@ -4,7 +4,7 @@ Menus, adverts and other page furniture go by tag, role and class.  In what is
 left, every node gets its characters per tag, lowered by the share of link text.
 The node whose children's densities sum highest holds the text.  Beside the
 path from the body to that node, subtrees at least as dense as the thinnest
-node on the path belong to the text too.
+node on the path belong to the text too, and so does the page's main heading.
 """
 
 from __future__ import annotations
@@ -32,9 +32,13 @@ FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search
 #: Parts of class and id names that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement sponsor sponsored promo promotion sidebar menu nav navbar navigation breadcrumb "
-    "breadcrumbs cookie cookies consent gdpr notice banner popup modal overlay newsletter subscribe signup share sharing social "
-    "related recommended comment comments disqus respond footer masthead pagination pager widget toolbar".split()
+    "breadcrumbs cookie cookies consent gdpr notice notices banner popup modal overlay newsletter subscribe signup share sharing social "
+    "related recommended comment comments disqus respond footer masthead topbar pagination pager widget toolbar".split()
 )
+#: A "header" in a class or id is the page's, unless it is named together with one of these.
+TEXT_NAMES = frozenset("article post entry story content section".split())
+#: Class names such as "has-sidebar" speak of the surroundings, not of the element.
+_SURROUNDINGS = re.compile(r"\b(?:has|with|no|without|hide)[-_][a-z0-9]+")
 TEXT_TAGS = frozenset(("article", "main"))
 #: A start tag closes an open element of these kinds.
 CLOSES = {
@@ -62,6 +66,21 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html")
 
+    # As in browsers, a tag or comment that never ends takes the rest of the page,
+    # and a marked section ends at the next ">".
+    def parse_starttag(self, i):
+        return super().parse_starttag(i) if self.rawdata.find(">", i) >= 0 else len(self.rawdata)
+
+    def parse_endtag(self, i):
+        return super().parse_endtag(i) if self.rawdata.find(">", i) >= 0 else len(self.rawdata)
+
+    def parse_comment(self, i, report=1):
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
@@ -93,16 +112,17 @@ class _Tree(HTMLParser):
     def _is_furniture(self, tag, attrs):
         if tag in FURNITURE_TAGS:
             return True
+        values = dict(attrs)
+        named = _SURROUNDINGS.sub("", f"{values.get('class') or ''} {values.get('id') or ''}".lower())
         if tag in TEXT_TAGS:
-            return False
-        if tag == "header":
+            return tag == "article" and not FURNITURE_NAMES.isdisjoint(named.split())
+        names = set(re.split(r"[^a-z0-9]+", named))
+        if tag == "header" or ("header" in names and TEXT_NAMES.isdisjoint(names)):
             node = self.at
             while node and node.tag not in TEXT_TAGS:
                 node = node.parent
             if not node:
                 return True
-        values = dict(attrs)
-        names = re.split(r"[^a-z0-9]+", f"{values.get('class') or ''} {values.get('id') or ''}".lower())
         return "hidden" in values or values.get("role") in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(names)
 
 
@@ -174,12 +194,18 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    top = next((n for n in path if n.tag == "article"), None) or next((n for n in path if n.tag == "main"), None)
+    articles = [n for n in nodes if n.tag == "article"]
+    top = next((n for n in path if n.tag == "article"), None) or (articles[0] if len(articles) == 1 else None) or next((n for n in path if n.tag == "main"), None)
     if top:
         return "\n".join(_blocks(top, set()))
     least = min(n.density for n in path)
-    on_path = {id(n) for n in path}
-    beside = (p for n in path[1:] for p in n.parts if isinstance(p, Node) and id(p) not in on_path)
+    kept = {id(n) for n in path}
+    for node in nodes:
+        if node.tag == "h1":
+            while node and id(node) not in kept:
+                kept.add(id(node))
+                node = node.parent
+    beside = (p for n in path[1:] for p in n.parts if isinstance(p, Node) and id(p) not in kept)
     return "\n".join(_blocks(tree.root, {id(p) for p in beside if p.density < least}))
 
 

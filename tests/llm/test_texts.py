@@ -87,6 +87,23 @@ def test_page_text_without_furniture(tag):
     assert main_text(PAGE % (tag, tag)) == "The title & more\nFirst bold part goes on.\nSecond part, left open\nitem one\nitem two"
 
 
+LAYOUTS = {
+    "site header and sidebar by class": "<div id='header'>My site</div><div class='layout has-sidebar'><div class='entry-header'><h1>Budget</h1></div>"
+    "<div class='content'>%s</div><div class='sidebar'>side</div></div><div class='comments'><p>first!</p></div>",
+    "comments marked up as articles": "<main><article class='post'><header><h1>Budget</h1></header>%s"
+    "<section><article class='comment'><p>nice words</p></article></section></article></main>",
+    "text beside a single article": "<div class='x'>Hello there reader</div><article><h1>Budget</h1>%s</article>",
+    "broken markup": "<![ x]><![endif]--><article><h1>Budget</h1>%s</article><!-- never closed <p>hidden</p>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_layouts_give_the_article_alone(layout):
+    text = ["The council agreed on the new budget after a long debate.", "Schools and roads come first next year."]
+    html = LAYOUTS[layout] % "".join(f"<p>{t}</p>" for t in text)
+    assert main_text(f"<html><body>{html}</body></html>") == "\n".join(["Budget", *text])
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<html></html>", "<script>x", "<nav>menu</nav>"])
 def test_pages_without_text(html):
     assert main_text(html) in ("", "<")

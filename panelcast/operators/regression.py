@@ -1,13 +1,11 @@
-"""Pooled linear models fitted from distributed sufficient statistics.
-
-For every (target, horizon, year) each task reduces its rows to the moments
-n, sum x, sum y, X'X and X'y with NumPy; the per-task moments are summed in
-fixed-size blocks on the JVM, and the yearly moments are summed into each
-fold's training moments.  Only these p x p moments, never rows, reach the
-driver, which solves each fit exactly: minimum-norm least squares, ridge in
-closed form, lasso and elastic net by coordinate descent on the centred
-moments.  Predictions are a broadcast join of the (small, bounded)
-coefficient table to the test rows and a dot product in SQL.
+"""Pooled linear models fitted from distributed triangular factors.
+
+For every (target, horizon, year) each task reduces its rows [1, x, y] to a
+triangular QR factor, which keeps the full precision of the rows.  The factors
+of a year merge into one, and a fold stacks those of its training years; each
+fit is then solved on an executor: least squares of minimum norm, ridge, lasso
+and elastic net.  No rows and no factors reach the driver.  Predictions join
+the small, bounded table of coefficients to the test rows.
 """
 
 from __future__ import annotations
@@ -23,6 +21,12 @@ from panelcast.operators.panel import area_window
 
 FIT_KEY = ("target", "horizon", "fold")
 BLOCK = 1024
+#: Parts that the rows of a year are split into, each reduced in one task; also the fan-in of the merge.
+YEAR_PARTS = 64
+#: Singular values of unit-length columns below this share of the largest count as zero.
+RANK_TOLERANCE = 1e-11
+#: Largest duality gap of a lasso or elastic-net fit, relative to its objective.
+GAP = 1e-7
 
 
 def feature_array(columns: Sequence[str]):
@@ -42,10 +46,6 @@ def labelled_panel(feature_panel: DataFrame, features: Sequence[str], targets: S
     return lp, specs
 
 
-def moment_length(p: int) -> int:
-    return 3 + 2 * p + p * (p + 1) // 2
-
-
 def sum_blocks(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
     """Element-wise sum of the ``m`` arrays per (key, block), JVM-side.
 
@@ -59,67 +59,6 @@ def sum_blocks(blocks: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def moments_by_year(lp: DataFrame, specs: list[tuple[str, int]], p: int) -> DataFrame:
-    """Per (target, horizon, year): blocks of [n, sum y, sum y^2, sum x, X'y, upper(X'X)].
-
-    Each panel row enters once; inside a task its rows are masked per
-    (target, horizon) by label presence, and the task adds up all its batches
-    before emitting one moment vector per key it saw.
-    """
-    label_cols = [f"_l{i}" for i in range(len(specs))]
-    iu = np.triu_indices(p)
-    size = BLOCK
-
-    def block(batches):
-        acc: dict[tuple, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x_all = np.vstack(pdf["x"].to_numpy()).astype("float64")
-            years = pdf["year"].to_numpy()
-            for i, (t, h) in enumerate(specs):
-                lab = pdf[label_cols[i]].to_numpy(dtype="float64", na_value=np.nan)
-                keep = ~np.isnan(lab)
-                if not keep.any():
-                    continue
-                for yr in np.unique(years[keep]):
-                    sel = keep & (years == yr)
-                    x = x_all[sel]
-                    y = lab[sel]
-                    vec = np.concatenate(([len(y), y.sum(), y @ y], x.sum(axis=0), x.T @ y, (x.T @ x)[iu]))
-                    k = (t, h, int(yr))
-                    if k in acc:
-                        acc[k] += vec
-                    else:
-                        acc[k] = vec
-        rows = [(*k, b // size, v[b : b + size]) for k, v in acc.items() for b in range(0, len(v), size)]
-        if rows:
-            yield pd.DataFrame(rows, columns=["target", "horizon", "year", "block", "m"])
-
-    blocks = lp.select("year", "x", *label_cols).mapInPandas(
-        block, "target string, horizon int, year int, block int, m array<double>"
-    )
-    return sum_blocks(blocks, ["target", "horizon", "year"])
-
-
-def moments_by_fold(per_year: DataFrame, folds: DataFrame, groups: int | None = None) -> DataFrame:
-    """Training moments of each fold: the per-year blocks with year <= train_end, summed.
-
-    Only aggregated blocks (per target, horizon and year) are copied to the
-    folds they belong to; ``folds`` is small and bounded, so it is broadcast.
-    With ``groups`` the folds table carries a ``group`` column and the years
-    with ``year % groups == group`` are left out, giving the inner fits of
-    out-of-fold prediction.
-    """
-    extra = ["group"] if groups else []
-    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year", *extra)
-    cond = (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh")) & (F.col("year") <= F.col("train_end_year"))
-    if groups:
-        cond = cond & (F.pmod(F.col("year"), F.lit(groups)) != F.col("group"))
-    j = per_year.join(F.broadcast(f), cond).select("target", "horizon", "fold", *extra, "block", "m")
-    return sum_blocks(j, ["target", "horizon", "fold", *extra])
-
-
 def moments_by_key(df: DataFrame, key: Sequence[str], p: int) -> DataFrame:
     """Moment blocks per key of rows carrying ``x`` (array of length p) and ``y``."""
     key = list(key)
@@ -160,171 +99,8 @@ def unpack(m: np.ndarray, p: int):
     return n, mx, my, sxx, sxy
 
 
-def solve_min_norm(sxx: np.ndarray, sxy: np.ndarray, rcond: float = 1e-15) -> np.ndarray:
-    """Minimum-norm solution of the centred normal equations (pseudo-inverse).
-
-    Eigenvalues below ``rcond`` times the largest count as zero.  The moments
-    are centred exactly per year before pooling, so the cut-off only has to
-    sit above double-precision rounding of the largest eigenvalue.
-    """
-    w, v = np.linalg.eigh(sxx)
-    top = max(w.max(), 0.0)
-    keep = w > rcond * top
-    if not keep.any():
-        return np.zeros(len(sxy))
-    return v[:, keep] @ ((v[:, keep].T @ sxy) / w[keep])
-
-
-def solve_ridge(sxx: np.ndarray, sxy: np.ndarray, alpha: float) -> np.ndarray:
-    """argmin |yc - Xc b|^2 + alpha |b|^2 (intercept free, features unscaled)."""
-    return np.linalg.solve(sxx + alpha * np.eye(len(sxy)), sxy)
-
-
-def solve_elastic_net(sxx: np.ndarray, sxy: np.ndarray, n: float, l1: float, l2: float,
-                      max_steps: int | None = None) -> np.ndarray:
-    """argmin (1/2n)|yc - Xc b|^2 + l1 |b|_1 + l2 |b|^2, exactly, by the lasso homotopy.
-
-    With G = Sxx/n + 2*l2*I and c = Sxy/n the problem is
-    min 1/2 b'Gb - c'b + l1 |b|_1.  The solution is piecewise linear in the
-    penalty; the path starts at b = 0 and moves to l1 through the events where
-    a coefficient enters or leaves the active set, each step one solve on the
-    active block.  It runs in the scaled coordinates u = D b (D the root of
-    G's diagonal), where the penalty on u_j becomes l1 / D_j, which keeps the
-    block solves well conditioned for features on very different scales.
-    """
-    g0 = sxx / n + 2.0 * l2 * np.eye(len(sxy))
-    p = len(sxy)
-    b = np.zeros(p)
-    usable = np.flatnonzero(np.diag(g0) > 0)
-    if p == 0 or len(usable) == 0:
-        return b
-    dsc = np.sqrt(np.diag(g0)[usable])
-    g = g0[np.ix_(usable, usable)] / np.outer(dsc, dsc)
-    c = (sxy / n)[usable] / dsc
-    w = 1.0 / dsc
-    m = len(c)
-    ratio = np.abs(c) / w
-    lam = float(ratio.max())
-    u_full = np.zeros(m)
-    if lam <= l1:
-        return b
-    first = int(np.argmax(ratio))
-    active, signs = [first], [float(np.sign(c[first]))]
-    for _ in range(max_steps or 20 * m):
-        idx = np.array(active)
-        gaa = g[np.ix_(idx, idx)]
-        ws = w[idx] * np.array(signs)
-        u = np.linalg.lstsq(gaa, c[idx], rcond=None)[0]
-        v = np.linalg.lstsq(gaa, ws, rcond=None)[0]
-        gxa = g[:, idx]
-        a = c - gxa @ u
-        d = gxa @ v
-        inactive = np.ones(m, dtype=bool)
-        inactive[idx] = False
-        ceiling = lam * (1.0 - 1e-12)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t_up = np.where(inactive & (w - d != 0), a / (w - d), -np.inf)
-            t_dn = np.where(inactive & (w + d != 0), -a / (w + d), -np.inf)
-            t_drop = np.where(v != 0, u / v, -np.inf)
-        t_up = np.where((t_up < ceiling) & np.isfinite(t_up), t_up, -np.inf)
-        t_dn = np.where((t_dn < ceiling) & np.isfinite(t_dn), t_dn, -np.inf)
-        t_join = np.maximum(t_up, t_dn)
-        t_drop = np.where((t_drop < ceiling) & np.isfinite(t_drop), t_drop, -np.inf)
-        best, event = l1, None
-        if inactive.any():
-            j = int(np.argmax(t_join))
-            if t_join[j] > best:
-                best, event = float(t_join[j]), ("join", j)
-        k = int(np.argmax(t_drop))
-        if t_drop[k] > best:
-            best, event = float(t_drop[k]), ("drop", k)
-        u_full[:] = 0.0
-        u_full[idx] = u - best * v
-        if event is None:
-            break
-        lam = best
-        if event[0] == "join":
-            j = event[1]
-            active.append(j)
-            signs.append(float(np.sign(a[j] + lam * d[j])))
-        else:
-            u_full[active[event[1]]] = 0.0
-            del active[event[1]]
-            del signs[event[1]]
-            if not active:
-                r = np.abs(c - g @ u_full) / w
-                j = int(np.argmax(r))
-                active, signs = [j], [float(np.sign((c - g @ u_full)[j]))]
-    b[usable] = u_full / dsc
-    return polish_elastic_net(g0, sxy / n, l1, b)
-
-
-def polish_elastic_net(g: np.ndarray, c: np.ndarray, l1: float, b: np.ndarray,
-                       rel_tol: float = 1e-13, max_rounds: int = 200) -> np.ndarray:
-    """Coordinate descent on 1/2 b'Gb - c'b + l1|b|_1 from a warm start.
-
-    The homotopy lands next to the optimum; near-collinear features can leave
-    a few coordinates slightly off, which these sweeps settle.  Each sweep
-    can only lower the objective.
-    """
-    b = b.copy()
-    diag = np.diag(g).copy()
-    usable = np.flatnonzero(diag > 0)
-    grad = c - g @ b
-
-    def objective() -> float:
-        return float(0.5 * b @ (g @ b) - c @ b + l1 * np.abs(b).sum())
-
-    prev = objective()
-    for _ in range(max_rounds):
-        for j in usable:
-            z = grad[j] + diag[j] * b[j]
-            new = np.sign(z) * max(abs(z) - l1, 0.0) / diag[j]
-            d = new - b[j]
-            if d != 0.0:
-                np.subtract(grad, g[:, j] * d, out=grad)
-                b[j] = new
-        cur = objective()
-        if prev - cur <= rel_tol * max(abs(cur), 1e-300):
-            break
-        prev = cur
-    return b
-
-
-def fit_all(mom: DataFrame, p: int, solver, key: Sequence[str] = FIT_KEY) -> list[tuple]:
-    """Solve every fit key on the driver; rows of (key..., intercept, coefficients).
-
-    Blocks are streamed in key order, so the driver holds one fit's moments at
-    a time.  :func:`fit_distributed` does the same on the executors.
-    """
-    key = list(key)
-    out: list[tuple] = []
-    state: dict = {"key": None, "parts": []}
-
-    def flush() -> None:
-        if state["key"] is None:
-            return
-        vec = np.concatenate([np.asarray(v, dtype="float64") for v in state["parts"]])
-        n, mx, my, sxx, sxy = unpack(vec, p)
-        b = solver(sxx, sxy, n)
-        out.append((*state["key"], float(my - mx @ b), [float(v) for v in b]))
-
-    for row in mom.orderBy(*key, "block").toLocalIterator():
-        k = tuple(row[c] for c in key)
-        if k != state["key"]:
-            flush()
-            state["key"], state["parts"] = k, []
-        state["parts"].append(row["m"])
-    flush()
-    return out
-
-
-def fit_distributed(mom: DataFrame, p: int, model: str, key: Sequence[str] = FIT_KEY) -> DataFrame:
-    """Solve every fit key on the executors: one group per fit, holding its moment blocks.
-
-    A group has moment_length(p) / BLOCK rows whatever the data size, so fits
-    run in parallel and the driver only plans the job.
-    """
+def fit_ridge(mom: DataFrame, p: int, penalty: float = 1.0, key: Sequence[str] = FIT_KEY) -> DataFrame:
+    """Ridge fit of every key from the moments of a few features, one group of moment blocks per fit."""
     from panelcast.session import ship_package
 
     key = list(key)
@@ -332,12 +108,12 @@ def fit_distributed(mom: DataFrame, p: int, model: str, key: Sequence[str] = FIT
     key_schema = ", ".join(f"{c} {t}" for c, t in mom.select(*key).dtypes)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        from panelcast.operators.regression import SOLVERS, unpack
+        from panelcast.operators.regression import unpack
 
         pdf = pdf.sort_values("block")
         vec = np.concatenate([np.asarray(v, dtype="float64") for v in pdf["m"]])
         n, mx, my, sxx, sxy = unpack(vec, p)
-        b = SOLVERS[model](sxx, sxy, n)
+        b = np.linalg.solve(sxx + penalty * np.eye(p), sxy)
         row = {c: pdf[c].iloc[0] for c in key}
         row["intercept"] = float(my - mx @ b)
         row["coef"] = [float(v) for v in b]
@@ -353,14 +129,6 @@ def predict(test: DataFrame, coefs: DataFrame, key: Sequence[str] = FIT_KEY) ->
     return j.withColumn("prediction", F.col("intercept") + dot)
 
 
-SOLVERS = {
-    "linear_regression": lambda sxx, sxy, n: solve_min_norm(sxx, sxy),
-    "ridge_regression": lambda sxx, sxy, n: solve_ridge(sxx, sxy, 1.0),
-    "lasso_regression": lambda sxx, sxy, n: solve_elastic_net(sxx, sxy, n, 0.1, 0.0),
-    "elastic_net_regression": lambda sxx, sxy, n: solve_elastic_net(sxx, sxy, n, 0.05, 0.025),
-}
-
-
 def feature_moments(lp: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray]:
     """Population mean and std of each feature position (a one-row statistic per position)."""
     stats = (
@@ -416,110 +184,180 @@ def random_fourier_features(lp: DataFrame, p: int, dim: int = 200, seed: int = 4
     return lp.mapInPandas(project, schema)
 
 
-def year_means(lp: DataFrame, specs: list[tuple[str, int]], p: int) -> dict:
-    """(n, mean x, mean y) per (target, horizon, year): a table bounded by targets x horizons x years x p."""
-    labels = [F.struct(F.lit(t).alias("target"), F.lit(h).alias("horizon"), F.col(f"_l{i}").alias("y"))
-              for i, (t, h) in enumerate(specs)]
-    rows = lp.select("year", "x", F.inline(F.array(*labels))).where(F.col("y").isNotNull())
-    agg = rows.select("target", "horizon", "year", "y", F.posexplode("x").alias("i", "v")).groupBy(
-        "target", "horizon", "year", "i").agg(F.sum("v").alias("sx"), F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
-    out: dict = {}
-    for r in agg.toLocalIterator():
-        k = (r["target"], r["horizon"], r["year"])
-        if k not in out:
-            out[k] = [r["n"], np.zeros(p), r["sy"] / r["n"]]
-        out[k][1][r["i"]] = r["sx"] / r["n"]
-    return {k: (float(v[0]), v[1], float(v[2])) for k, v in out.items()}
-
-
-def centred_moments_by_year(lp: DataFrame, specs: list[tuple[str, int]], p: int, means: dict) -> DataFrame:
-    """Per (target, horizon, year): moment blocks of x and y centred at that year's exact means."""
-    label_cols = [f"_l{i}" for i in range(len(specs))]
-    iu = np.triu_indices(p)
-    size = BLOCK
+def triangle(rows: np.ndarray) -> np.ndarray:
+    """The triangular QR factor of ``rows``, or ``rows`` itself where that is smaller."""
+    return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
 
-    def block(batches):
-        acc: dict[tuple, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x_all = np.vstack(pdf["x"].to_numpy()).astype("float64")
-            years = pdf["year"].to_numpy()
-            for i, (t, h) in enumerate(specs):
-                lab = pdf[label_cols[i]].to_numpy(dtype="float64", na_value=np.nan)
-                keep = ~np.isnan(lab)
-                if not keep.any():
-                    continue
-                for yr in np.unique(years[keep]):
-                    k = (t, h, int(yr))
-                    _, mx, my = means[k]
-                    sel = keep & (years == yr)
-                    x = x_all[sel] - mx
-                    y = lab[sel] - my
-                    vec = np.concatenate(([len(y), y.sum(), y @ y], x.sum(axis=0), x.T @ y, (x.T @ x)[iu]))
-                    acc[k] = acc[k] + vec if k in acc else vec
-        rows = [(*k, b // size, v[b : b + size]) for k, v in acc.items() for b in range(0, len(v), size)]
-        if rows:
-            yield pd.DataFrame(rows, columns=["target", "horizon", "year", "block", "m"])
 
-    blocks = lp.select("year", "x", *label_cols).mapInPandas(
-        block, "target string, horizon int, year int, block int, m array<double>")
-    return sum_blocks(blocks, ["target", "horizon", "year"])
+def solve_min_norm(a: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The shortest of the vectors b that minimise |c - a b|.
+
+    The rank is taken with columns at unit length, so that small features count
+    as much as large ones; the part in the null space is then removed in the
+    features' own units.
+    """
+    size = np.linalg.norm(a, axis=0)
+    used = size > 0
+    b = np.zeros(len(size))
+    if not used.any():
+        return b
+    scale = size[used]
+    u, s, vt = np.linalg.svd(a[:, used] / scale, full_matrices=True)
+    rank = int((s > RANK_TOLERANCE * s[0]).sum())
+    z = vt[:rank].T @ ((u[:, :rank].T @ c) / s[:rank]) / scale
+    if rank < len(scale):
+        null, _ = np.linalg.qr(vt[rank:].T / scale[:, None])
+        z -= null @ (null.T @ z)
+    b[used] = z
+    return b
+
+
+def solve_ridge(a: np.ndarray, c: np.ndarray, penalty: float) -> np.ndarray:
+    """argmin |c - a b|^2 + penalty |b|^2, by QR of the stacked system."""
+    p = a.shape[1]
+    q, r = np.linalg.qr(np.vstack([a, np.sqrt(penalty) * np.eye(p)]))
+    return np.linalg.solve(r, q.T @ np.concatenate([c, np.zeros(p)]))
 
 
-def pooled_fold_coefficients(per_year: DataFrame, means: dict, folds: DataFrame, p: int, model: str,
-                             groups: int | None = None) -> DataFrame:
-    """Coefficients of each fold, pooling its training years' centred moments exactly.
+def solve_elastic_net(a: np.ndarray, c: np.ndarray, n: float, l1: float, l2: float, rest: float = 0.0) -> np.ndarray:
+    """argmin (|c - a b|^2 + rest) / 2n + l1 |b|_1 + l2 |b|^2, up to a duality gap of GAP.
 
-    Each fit's group holds its years' moment blocks (bounded by the period
-    count); the pooled scatter is sum_y [C_y + n_y d_y d_y'] with d_y the
-    year mean's offset from the pooled mean, so no precision is lost to
-    large feature levels.  With ``groups`` the folds carry a ``group`` column
-    and years with year % groups == group are left out (inner fits).
+    An active-set method: Newton steps on the non-zero coefficients end where
+    one of them reaches zero, which leaves the set; when a step is whole, the
+    feature that promises the largest gain enters.  Columns have unit length
+    inside, and residuals are always taken from ``a`` itself.
+    """
+    p = a.shape[1]
+    a, c = np.vstack([a, np.sqrt(2 * n * l2) * np.eye(p)]), np.concatenate([c, np.zeros(p)])
+    size = np.linalg.norm(a, axis=0) / np.sqrt(n)
+    used = np.flatnonzero(size > 0)
+    size = size[used]
+    factor = np.linalg.qr(np.column_stack([a[:, used] / size, c]) / np.sqrt(n), mode="r")
+    a, c, weight = factor[:, :-1], factor[:, -1], l1 / size
+    # Slopes are known up to this much, which can exceed the weight of a very large feature.
+    noise = 1e-13 * np.linalg.norm(c)
+    u, sign = np.zeros(len(used)), np.zeros(len(used))
+    lowest, stalled = np.inf, 0
+    while True:
+        left = c - a @ u
+        slope = a.T @ left
+        objective = (left @ left + rest / n) / 2 + weight @ np.abs(u)
+        shrink = 1 / max(1.0, np.max(np.abs(slope) / (weight + noise), initial=0.0))
+        dual = (c @ c + rest / n - np.sum((c - shrink * left) ** 2)) / 2 - noise * np.abs(u).sum()
+        if objective - dual <= GAP * objective:
+            break
+        stalled = 0 if objective < lowest * (1 - 1e-12) else stalled + 1
+        lowest = min(lowest, objective)
+        if stalled > len(used) + 20:
+            raise ArithmeticError(f"the fit stalls at a relative duality gap of {(objective - dual) / objective:.1e}")
+        active = np.flatnonzero(sign)
+        pull = slope[active] - weight[active] * sign[active]
+        gain = np.where(sign == 0, np.abs(slope) - weight, 0.0)
+        enter = int(np.argmax(gain))
+        if gain[enter] > max(noise, 100 * np.max(np.abs(pull), initial=0.0)) or (gain[enter] > 0 and not len(active)):
+            sign[enter] = np.sign(slope[enter])
+            active = np.flatnonzero(sign)
+            pull = slope[active] - weight[active] * sign[active]
+        r = np.linalg.qr(np.vstack([a[:, active], 1e-9 * np.eye(len(active))]), mode="r")
+        step = np.linalg.solve(r, np.linalg.solve(r.T, pull))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            reach = np.where(step * sign[active] < 0, -u[active] / step, np.inf)
+        share = min(1.0, np.min(reach, initial=np.inf))
+        u[active] += share * step
+        gone = active[reach <= share]
+        u[gone] = sign[gone] = 0.0
+    b = np.zeros(p)
+    b[used] = u / size
+    return b
+
+
+SOLVERS = {
+    "linear_regression": lambda a, c, n, rest: solve_min_norm(a, c),
+    "ridge_regression": lambda a, c, n, rest: solve_ridge(a, c, 1.0),
+    "lasso_regression": lambda a, c, n, rest: solve_elastic_net(a, c, n, 0.1, 0.0, rest),
+    "elastic_net_regression": lambda a, c, n, rest: solve_elastic_net(a, c, n, 0.05, 0.025, rest),
+}
+
+
+def fit_factor(rows: np.ndarray, model: str) -> tuple[float, np.ndarray]:
+    """(intercept, slopes) of ``model`` for rows or factors [1, x, y].
+
+    Below its first row, the triangular factor is that of the centred columns.
+    """
+    p = rows.shape[1] - 2
+    r = np.linalg.qr(np.vstack([rows, np.zeros((max(0, p + 2 - len(rows)), p + 2))]), mode="r")
+    b = SOLVERS[model](r[1 : p + 1, 1 : p + 1], r[1 : p + 1, p + 1], r[0, 0] ** 2, r[p + 1, p + 1] ** 2)
+    return float((r[0, p + 1] - r[0, 1 : p + 1] @ b) / r[0, 0]), b
+
+
+def year_factors(lp: DataFrame, specs: list[tuple[str, int]], p: int) -> DataFrame:
+    """(target, horizon, year, factor): the merged factor of each year's labelled rows.
+
+    The rows of a year spread over YEAR_PARTS tasks by area.  A task holds the
+    factors of one part at a time, whatever the number of rows.
     """
     from panelcast.session import ship_package
 
-    ship_package(per_year.sparkSession)
-    extra = ["group"] if groups else []
-    key = ["target", "horizon", "fold", *extra]
-    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year", *extra)
-    cond = (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh")) & (F.col("year") <= F.col("train_end_year"))
-    if groups:
-        cond = cond & (F.pmod(F.col("year"), F.lit(groups)) != F.col("group"))
-    j = per_year.join(F.broadcast(f), cond).select(*key, "year", "block", "m")
-    key_schema = ", ".join(f"{c} {t}" for c, t in j.select(*key).dtypes)
+    ship_package(lp.sparkSession)
+    labels = [f"_l{i}" for i in range(len(specs))]
+    columns = ["target", "horizon", "year", "factor"]
+    schema = "target string, horizon int, year int, factor binary"
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        from panelcast.operators.regression import SOLVERS, unpack
-
-        t, h = pdf["target"].iloc[0], int(pdf["horizon"].iloc[0])
-        parts = []
-        for yr, g in pdf.groupby("year"):
-            vec = np.concatenate([np.asarray(v, dtype="float64") for v in g.sort_values("block")["m"]])
-            n_y, mcx, mcy, c_y, cxy_y = unpack(vec, p)
-            ny, mx, my = means[(t, h, int(yr))]
-            parts.append((n_y, mx + mcx, my + mcy, c_y, cxy_y))
-        n = sum(q[0] for q in parts)
-        mx = sum(q[0] * q[1] for q in parts) / n
-        my = sum(q[0] * q[2] for q in parts) / n
-        sxx = np.zeros((p, p))
-        sxy = np.zeros(p)
-        for n_y, mx_y, my_y, c_y, cxy_y in parts:
-            d = mx_y - mx
-            sxx += c_y + n_y * np.outer(d, d)
-            sxy += cxy_y + n_y * d * (my_y - my)
-        b = SOLVERS[model](sxx, sxy, n)
-        row = {c: pdf[c].iloc[0] for c in key}
-        row["intercept"] = float(my - mx @ b)
-        row["coef"] = [float(v) for v in b]
-        return pd.DataFrame([row])
+    def reduce_part(batches):
+        held, current = {}, None
+
+        def flush():
+            return pd.DataFrame([(*specs[i], current[0], f.tobytes()) for i, f in held.items()], columns=columns)
 
-    return j.groupBy(*key).applyInPandas(solve, f"{key_schema}, intercept double, coef array<double>")
+        for pdf in batches:
+            for part, rows in pdf.groupby(["year", "part"], sort=False):
+                if part != current:
+                    if held:
+                        yield flush()
+                    held, current = {}, (int(part[0]), int(part[1]))
+                x = np.vstack(rows["x"].to_numpy()).astype("float64")
+                for i, label in enumerate(labels):
+                    y = rows[label].to_numpy(dtype="float64", na_value=np.nan)
+                    keep = ~np.isnan(y)
+                    if keep.any():
+                        new = np.column_stack([np.ones(keep.sum()), x[keep], y[keep]])
+                        held[i] = triangle(np.vstack([held[i], new]) if i in held else new)
+        if held:
+            yield flush()
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = triangle(np.vstack([np.frombuffer(f).reshape(-1, p + 2) for f in pdf["factor"]]))
+        return pdf.iloc[:1].assign(factor=[merged.tobytes()])
+
+    part = F.pmod(F.xxhash64("iso3"), F.lit(YEAR_PARTS)).cast("int").alias("part")
+    parts = lp.where(F.col("year").isNotNull()).select("year", part, "x", *labels).repartition("year", "part").sortWithinPartitions("year", "part")
+    return parts.mapInPandas(reduce_part, schema).groupBy("target", "horizon", "year").applyInPandas(merge, schema)
 
 
 def exact_fold_coefficients(lp: DataFrame, specs: list[tuple[str, int]], p: int, folds: DataFrame,
                             models: Sequence[str], groups: int | None = None) -> dict[str, DataFrame]:
-    """Coefficient tables for several models from one pair of passes over the rows."""
-    means = year_means(lp, specs, p)
-    per_year = centred_moments_by_year(lp, specs, p, means).checkpoint(eager=True)
-    return {m: pooled_fold_coefficients(per_year, means, folds, p, m, groups).checkpoint(eager=True) for m in models}
+    """A table of coefficients per model, one row per fold, from one pass over the rows.
+
+    A fit holds one factor per training year.  With ``groups`` the folds carry
+    a ``group`` column, and years with year % groups == group are left out.
+    """
+    key = ["target", "horizon", "fold", *(["group"] if groups else [])]
+    # Bounded by targets x horizons x folds.
+    f = F.broadcast(folds.select(*key, "train_end_year"))
+    last = F.broadcast(folds.agg(F.max("train_end_year").alias("last_year")))
+    rows = lp.join(last, F.col("year") <= F.col("last_year")).drop("last_year")
+    chosen = year_factors(rows, specs, p).checkpoint(eager=True).join(f, ["target", "horizon"]).where("year <= train_end_year")
+    if groups:
+        chosen = chosen.where(F.pmod("year", F.lit(groups)) != F.col("group"))
+    chosen = chosen.select(*key, "factor")
+    names = list(models)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        stacked = np.vstack([np.frombuffer(x).reshape(-1, p + 2) for x in pdf["factor"]])
+        fits = [(*pdf[key].iloc[0], m, *fit_factor(stacked, m)) for m in names]
+        return pd.DataFrame(fits, columns=[*key, "model", "intercept", "coef"])
+
+    types = ", ".join(f"{c} {t}" for c, t in chosen.select(*key).dtypes)
+    fitted = chosen.groupBy(*key).applyInPandas(solve, f"{types}, model string, intercept double, coef array<double>")
+    fitted = fitted.checkpoint(eager=True)
+    return {m: fitted.where(F.col("model") == m).drop("model") for m in names}

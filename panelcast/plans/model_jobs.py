@@ -18,16 +18,13 @@ BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "ela
 def fold_design(spark: SparkSession, data_dir: str):
     """Feature panel with labels, the usable folds and the test rows of each fold.
 
-    Feature vectors are centred by their global means, so the moment sums
-    do not cancel catastrophically for features with large levels; the
-    intercepts absorb the shift.  The labelled panel is checkpointed once,
-    since every fit reads it.
+    The labelled panel is checkpointed once, since every fit reads it.
     """
     checkpoint_root(spark)
     fp = inputs.feature_panel(spark, data_dir)
     feats = [c for c in feature_columns() if c in fp.columns]
     lp, specs = regression.labelled_panel(fp, feats, TARGETS, HORIZONS)
-    lp = regression.centre_features(lp.checkpoint(eager=True), len(feats)).checkpoint(eager=True)
+    lp = lp.checkpoint(eager=True)
     keys = _keys_from_labels(lp, specs)
     folds = backtest.rolling_origin_folds(keys)
     roles = backtest.fold_assignment(keys, folds, extra=("label",))
@@ -160,6 +157,7 @@ def holdout_comparison_job(spark: SparkSession, data_dir: str, target: str = "un
     from panelcast.operators.explore import random_holdout
 
     lp, specs, feats, _, _ = fold_design(spark, data_dir)
+    lp = regression.centre_features(lp, len(feats))
     label = f"_l{specs.index((target, horizon))}"
     rows = lp.where(F.col(label).isNotNull()).select("iso3", "year", array_to_vector("x").alias("v"),
                                                      F.col(label).alias("y"))
@@ -257,7 +255,7 @@ def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     oof = _oof_predictions(spark, lp, specs, p, folds).select(
         "target", "horizon", "fold", F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"), F.col("label").alias("y"))
     stack_mom = regression.moments_by_key(oof, ["target", "horizon", "fold"], len(BASE_LINEAR)).checkpoint(eager=True)
-    stacker = regression.fit_distributed(stack_mom, len(BASE_LINEAR), "ridge_regression")
+    stacker = regression.fit_ridge(stack_mom, len(BASE_LINEAR))
     coef_tables = regression.exact_fold_coefficients(lp, specs, p, folds, BASE_LINEAR)
     base = None
     for model in BASE_LINEAR:

@@ -19,61 +19,65 @@ from panelcast.sources.tables import SCHEMAS, read_table
 from panelcast.streaming.pages_stream import read_stream_output, start_page_stream
 
 
-def _moments(x, y):
-    xc, yc = x - x.mean(0), y - y.mean()
-    return len(y), x.mean(0), y.mean(), xc.T @ xc, xc.T @ yc
-
-
-def test_ridge_and_min_norm_match_numpy():
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(60, 5))
-    x = np.column_stack([x, x[:, 0] + x[:, 1]])  # an exactly collinear column
-    y = x[:, :5] @ np.array([1.0, -2.0, 0.5, 0.0, 3.0]) + rng.normal(scale=0.1, size=60)
-    n, mx, my, sxx, sxy = _moments(x, y)
-    b = regression.solve_min_norm(sxx, sxy)
-    ref = np.linalg.lstsq(x - mx, y - my, rcond=None)[0]
-    assert np.allclose(b, ref, atol=1e-8)
-    r = regression.solve_ridge(sxx, sxy, 1.0)
-    assert np.allclose(r, np.linalg.solve((x - mx).T @ (x - mx) + np.eye(6), (x - mx).T @ (y - my)))
+def _uneven_rows(n, p):
+    """Features on very different scales and levels, one of them the mean of two others."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(n, p)) * 10.0 ** rng.integers(-1, 6, p) + 10.0 ** rng.integers(0, 6, p)
+    x[:, 1] = (x[:, 0] + x[:, 2]) / 2
+    return x, (x[:, 3] - x[:, 3].mean()) / x[:, 3].std() + rng.normal(size=n) + 7
 
 
-def test_lasso_path_reaches_optimum():
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(200, 10)) * np.array([1, 10, 100, 1, 1, 0.1, 1, 1, 1, 1])
-    y = x @ rng.normal(size=10) * 0.1 + rng.normal(size=200)
-    n, _, _, sxx, sxy = _moments(x, y)
-    g, c = sxx / n, sxy / n
-    for l1, l2 in ((0.1, 0.0), (0.05, 0.025)):
-        b = regression.solve_elastic_net(sxx, sxy, n, l1, l2)
-        ref = np.zeros(10)
-        for _ in range(20000):
-            for j in range(10):
-                z = c[j] - g[j] @ ref + g[j, j] * ref[j]
-                ref[j] = np.sign(z) * max(abs(z) - l1, 0.0) / (g[j, j] + 2 * l2)
+@pytest.mark.parametrize("n", [30, 200])
+def test_least_squares_and_ridge_match_a_row_level_solve(n):
+    x, y = _uneven_rows(n, 8)
+    xc, yc = x - x.mean(0), y - y.mean()
+    rows = np.column_stack([np.ones(n), x, y])
+    factors = np.vstack([regression.triangle(rows[:25]), regression.triangle(rows[25:])])
+    intercept, b = regression.fit_factor(factors, "linear_regression")
+    scale = xc.std(0)
+    best = np.linalg.lstsq(xc / scale, yc, rcond=1e-12)[0] / scale
+    assert np.allclose(xc @ b, xc @ best, atol=1e-7)
+    assert intercept == pytest.approx(y.mean() - x.mean(0) @ b)
+    null = np.array([0.5, -1, 0.5, *[0] * 5])  # moving along it changes no prediction
+    assert abs(null @ b) < 1e-9 * np.abs(b).max()
+    _, ridge = regression.fit_factor(factors, "ridge_regression")
+    gradient = xc.T @ (yc - xc @ ridge) - ridge
+    assert np.allclose(gradient / np.linalg.norm(xc, axis=0), 0, atol=1e-7)
+
+
+@pytest.mark.parametrize(("model", "l1", "l2"), [("lasso_regression", 0.1, 0.0), ("elastic_net_regression", 0.05, 0.025)])
+def test_lasso_and_elastic_net_reach_the_minimum(model, l1, l2):
+    n = 200
+    x, y = _uneven_rows(n, 10)
+    xc, yc = x - x.mean(0), y - y.mean()
+    _, b = regression.fit_factor(np.column_stack([np.ones(n), x, y]), model)
 
-        def f(v):
-            return 0.5 * v @ g @ v - c @ v + l1 * np.abs(v).sum() + l2 * v @ v
+    def objective(v):
+        return ((yc - xc @ v) ** 2).sum() / 2 / n + l1 * np.abs(v).sum() + l2 * v @ v
 
-        assert f(b) <= f(ref) + 1e-9 * abs(f(ref))
+    best = np.zeros(10)
+    for _ in range(5000):
+        for j in range(10):
+            pull = xc[:, j] @ (yc - xc @ best + xc[:, j] * best[j]) / n
+            best[j] = np.sign(pull) * max(abs(pull) - l1, 0.0) / (xc[:, j] @ xc[:, j] / n + 2 * l2)
+    assert objective(b) <= objective(best) * (1 + 1e-6)
 
 
-def test_moments_pipeline_matches_numpy(spark):
+def test_fold_coefficients_use_the_training_years(spark):
     rng = np.random.default_rng(3)
-    rows = []
-    for i in range(40):
-        for year in range(2000, 2006):
-            rows.append((f"A{i:02d}", year, [float(v) for v in rng.normal(size=3)], float(rng.normal())))
+    rows = [
+        (f"A{i:02d}", year, [float(v) for v in rng.normal(size=3) + 1e6], float(rng.normal()) if i % 7 else None)
+        for i in range(40) for year in range(2000, 2006)
+    ]
     lp = spark.createDataFrame(rows, "iso3 string, year int, x array<double>, _l0 double")
-    per_year = regression.moments_by_year(lp, [("t", 5)], 3)
     folds = spark.createDataFrame([("t", 5, 1, 2003, 2004)], "target string, horizon int, fold int, train_end_year int, test_year int")
-    mom = regression.moments_by_fold(per_year, folds)
-    fitted = regression.fit_all(mom, 3, regression.SOLVERS["ridge_regression"])
-    xs = np.array([r[2] for r in rows if r[1] <= 2003])
-    ys = np.array([r[3] for r in rows if r[1] <= 2003])
-    n, mx, my, sxx, sxy = _moments(xs, ys)
-    b = np.linalg.solve(sxx + np.eye(3), sxy)
-    assert np.allclose(fitted[0][4], b, atol=1e-9)
-    assert fitted[0][3] == pytest.approx(my - mx @ b)
+    for groups, years in ((None, (2000, 2001, 2002, 2003)), (3, (2000, 2002, 2003))):
+        wanted = folds if groups is None else folds.withColumn("group", F.lit(0))
+        got = regression.exact_fold_coefficients(lp, [("t", 5)], 3, wanted, ["linear_regression"], groups)["linear_regression"].collect()
+        kept = [r for r in rows if r[3] is not None and r[1] in (years if groups is None else [y for y in range(2000, 2004) if y % 3])]
+        x, y = np.array([r[2] for r in kept]), np.array([r[3] for r in kept])
+        best = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0]
+        assert len(got) == 1 and np.allclose(got[0]["coef"], best, atol=1e-8)
 
 
 def test_kmeans_assignment_is_stable(spark):
@@ -174,8 +178,6 @@ def test_large_level_features_stay_exact(spark):
             x = [1e6 + rng.normal(), 5e4 + 10 * rng.normal(), rng.normal()]
             rows.append((f"A{i:02d}", year, x, 2.0 * (x[0] - 1e6) - 0.1 * (x[1] - 5e4) + rng.normal(scale=0.01)))
     lp = spark.createDataFrame(rows, "iso3 string, year int, x array<double>, _l0 double")
-    lp = regression.centre_features(lp, 3)
     folds = spark.createDataFrame([("t", 5, 1, 2005, 2006)], "target string, horizon int, fold int, train_end_year int, test_year int")
-    mom = regression.moments_by_fold(regression.moments_by_year(lp, [("t", 5)], 3), folds)
-    fitted = regression.fit_all(mom, 3, regression.SOLVERS["linear_regression"])
-    assert np.allclose(fitted[0][4], [2.0, -0.1, 0.0], atol=1e-2)
+    fitted = regression.exact_fold_coefficients(lp, [("t", 5)], 3, folds, ["linear_regression"])["linear_regression"].first()
+    assert np.allclose(fitted["coef"], [2.0, -0.1, 0.0], atol=1e-2)

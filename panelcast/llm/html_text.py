@@ -5,6 +5,8 @@ left, every node gets its characters per tag, lowered by the share of link text.
 The node whose children's densities sum highest holds the text.  Beside the
 path from the body to that node, subtrees at least as dense as the thinnest
 node on the path belong to the text too, and so does the page's main heading.
+An <article> or <main> around the densest node is a hint only: plain text in it
+stays even if it is thin, while lists of links in it must be dense enough.
 """
 
 from __future__ import annotations
@@ -194,10 +196,6 @@ def main_text(html: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    articles = [n for n in nodes if n.tag == "article"]
-    top = next((n for n in path if n.tag == "article"), None) or (articles[0] if len(articles) == 1 else None) or next((n for n in path if n.tag == "main"), None)
-    if top:
-        return "\n".join(_blocks(top, set()))
     least = min(n.density for n in path)
     kept = {id(n) for n in path}
     for node in nodes:
@@ -205,8 +203,15 @@ def main_text(html: str | None) -> str:
             while node and id(node) not in kept:
                 kept.add(id(node))
                 node = node.parent
-    beside = (p for n in path[1:] for p in n.parts if isinstance(p, Node) and id(p) not in kept)
-    return "\n".join(_blocks(tree.root, {id(p) for p in beside if p.density < least}))
+    # Inside the article around the densest text, short paragraphs belong to it however thin they are.
+    depth = next((i for i, n in enumerate(path) if n.tag in TEXT_TAGS), 0)
+    skip = set()
+    for i, node in enumerate(path[1:], 1):
+        for part in node.parts:
+            if isinstance(part, Node) and id(part) not in kept and part.density < least:
+                if i > depth or (part.tag not in INLINE and 2 * part.link_chars > part.chars):
+                    skip.add(id(part))
+    return "\n".join(_blocks(tree.root, skip))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -104,6 +104,19 @@ def test_layouts_give_the_article_alone(layout):
     assert main_text(f"<html><body>{html}</body></html>") == "\n".join(["Budget", *text])
 
 
+def test_text_beside_a_teaser_article_is_kept():
+    text = [f"{prose(i, 40)}." for i in range(3)]
+    teaser = "<article><h2>More news</h2><p><a href='/b'>A short teaser</a></p></article>"
+    html = f"<html><body><div><h1>Budget</h1>{''.join(f'<p>{t}</p>' for t in text)}</div>{teaser}</body></html>"
+    assert main_text(html) == "\n".join(["Budget", *text])
+
+
+def test_thin_text_of_an_article_stays_and_its_link_lists_go():
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(5))
+    html = f"<article><h1>Budget</h1><div><p>{prose(1, 300)}</p><p>{prose(2, 300)}</p></div><p>So <i>it</i> ends.</p><ul>{links}</ul></article>"
+    assert main_text(html) == "\n".join(["Budget", prose(1, 300), prose(2, 300), "So it ends."])
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<html></html>", "<script>x", "<nav>menu</nav>"])
 def test_pages_without_text(html):
     assert main_text(html) in ("", "<")

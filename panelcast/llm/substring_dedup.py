@@ -3,10 +3,12 @@
 Every window of ``window_words`` consecutive words gets a Rabin-Karp hash, and
 Spark brings equal windows together.  Neighbouring windows travel as one row:
 they share an anchor, the least hash among the shorter word runs inside them,
-so equal windows always meet at the same anchor, and each window adds only 32
-bits of its own hash.  Two windows count as equal when the 64-bit anchor and
-those 32 bits agree.  The earliest window stays, later ones are marked, and
-marked windows of a document merge into maximal removal intervals.
+so equal windows always meet at the same anchor, and each window adds its own
+64-bit hash.  Millions of different windows can share one anchor, around a very
+common word run, so the anchor adds nothing there and a shorter hash would take
+unique text for a repeat.  As the window hash alone decides, 32 bits of the
+anchor are enough to meet at; they share a column with the text hash.  The earliest window stays, later ones are marked,
+and marked windows of a document merge into maximal removal intervals.
 
 Repeats inside one group of documents are settled before the shuffle, so a
 passage that many documents share costs one row per group of documents.
@@ -27,8 +29,9 @@ from panelcast.session import ship_package
 WINDOW_WORDS = 20
 RUN_WINDOWS = 31
 _LAST_ID = (1 << 63) - 1
+_HALF = 1 << 31
 
-_WINDOWS = "anchor long, id long, text_hash int, start int, keys binary, repeated int"
+_WINDOWS = "meet long, id long, start int, keys binary, repeated int"
 _REPEATS = "id long, text_hash int, start int, repeated int"
 
 
@@ -61,7 +64,7 @@ def _window_rows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     words = Words([texts[i] for i in order[once]])
     begins, hashes = words.windows(window_words)
     if not len(begins):
-        return _row_batch(*(np.zeros(0, np.int64) for _ in range(4)), [], np.zeros(0, np.int64))
+        return _row_batch(np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)), [], np.zeros(0, np.int64))
     owner = words.text_of_word()[begins]
     anchors = _anchors(words.hashes, begins, window_words)
     first = np.zeros(len(begins), bool)
@@ -70,41 +73,43 @@ def _window_rows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
     run = _runs(joined & ((anchors[1:] == anchors[:-1]) | ~first[1:]))
     sizes = np.diff(np.append(run, len(begins)))
     fresh = first[run]
-    keys = (hashes >> np.uint64(32)).astype("<u4").tobytes()
-    blobs = [keys[4 * a : 4 * (a + n)] if f else b"" for a, n, f in zip(run.tolist(), sizes.tolist(), fresh.tolist())]
+    keys = hashes.astype("<u8").tobytes()
+    blobs = [keys[8 * a : 8 * (a + n)] if f else b"" for a, n, f in zip(run.tolist(), sizes.tolist(), fresh.tolist())]
     doc = owner[run]
     spread = mix(ids[doc].astype(np.uint64))
     return _row_batch(
-        np.where(fresh, anchors[run], spread).view(np.int64), ids[doc], text_hash[doc], begins[run] - words.first[doc], blobs,
+        np.where(fresh, anchors[run], spread), ids[doc], text_hash[doc], begins[run] - words.first[doc], blobs,
         np.where(fresh, 0, (1 << sizes) - 1),
     )
 
 
 def _row_batch(anchor, ids, text_hash, start, keys, repeated) -> pa.RecordBatch:
+    meet = (anchor >> np.uint64(32) << np.uint64(32)).view(np.int64) + (text_hash.astype(np.int64) + _HALF)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(anchor, pa.int64()), pa.array(ids, pa.int64()), pa.array(text_hash.astype(np.int32)),
+            pa.array(meet, pa.int64()), pa.array(ids, pa.int64()),
             pa.array(start.astype(np.int32)), pa.array(keys, pa.binary()), pa.array(repeated.astype(np.int32)),
         ],
-        ["anchor", "id", "text_hash", "start", "keys", "repeated"],
+        ["meet", "id", "start", "keys", "repeated"],
     )
 
 
 def _mark_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by anchor, then document order; marks each window seen before under its anchor."""
-    last, seen = None, np.zeros(0, "<u4")
+    last, seen = None, np.zeros(0, "<u8")
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchor = batch.column("anchor").to_numpy()
+        meet = batch.column("meet").to_numpy()
+        anchor, text_hash = meet >> 32, ((meet & (2 * _HALF - 1)) - _HALF).astype(np.int32)
         blobs = batch.column("keys").to_pylist()
         repeated = batch.column("repeated").to_numpy().copy()
-        sizes = np.fromiter((len(b) // 4 for b in blobs), np.int64, len(blobs))
-        keys = np.frombuffer(b"".join(blobs), "<u4")
+        sizes = np.fromiter((len(b) // 8 for b in blobs), np.int64, len(blobs))
+        keys = np.frombuffer(b"".join(blobs), "<u8")
         row = np.repeat(np.arange(len(blobs)), sizes)
         place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         again = np.ones(len(keys), bool)
-        again[np.unique(mix(anchor.view(np.uint64))[row] + keys, return_index=True)[1]] = False
+        again[np.unique(keys, return_index=True)[1]] = False
         if anchor[0] == last:
             again |= (anchor[row] == last) & np.isin(keys, seen)
         tail = keys[anchor[row] == anchor[-1]]
@@ -112,7 +117,7 @@ def _mark_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         last = anchor[-1]
         np.bitwise_or.at(repeated, row[again], (1 << place[again]).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("text_hash"), batch.column("start"), pa.array(repeated)],
+            [batch.column("id"), pa.array(text_hash), batch.column("start"), pa.array(repeated)],
             ["id", "text_hash", "start", "repeated"],
         ).filter(pa.array(repeated != 0))
 
@@ -150,9 +155,10 @@ def remove_repeated_passages(
         for batch in groups(batches, "text"):
             yield _window_rows(batch, window_words)
 
+    anchor = F.shiftright("meet", 32)
     repeats = (
-        rows.mapInArrow(windows, _WINDOWS).repartition("anchor")
-        .sortWithinPartitions("anchor", "id", "text_hash", "start").mapInArrow(_mark_repeats, _REPEATS)
+        rows.mapInArrow(windows, _WINDOWS).repartition(anchor)
+        .sortWithinPartitions(anchor, "id", "meet", "start").mapInArrow(_mark_repeats, _REPEATS)
         .groupBy("id", "text_hash").agg(F.collect_list("start").alias("starts"), F.collect_list("repeated").alias("masks"))
     )
     keyed = rows.select(F.coalesce("id", F.lit(_LAST_ID)).alias("id"), "text_hash", "text", F.col("id").isNull().alias("no_id"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.components import connected_components
 from panelcast.llm.simhash import drop_near_duplicates, near_duplicates, near_links, tile_links
 from panelcast.llm.substring_dedup import remove_repeated_passages
+from panelcast.llm.words import Words, rolling
 from tests.llm import reference
 
 
@@ -65,6 +67,17 @@ def test_repeated_passages_match_a_dictionary_of_windows(odd_docs, odd_texts):
     assert expected[2][1] == 120 and expected[5][1] == 45
 
 
+def test_unique_windows_around_a_common_run_are_no_repeats(spark):
+    """Over 300,000 different windows hold the same 8 words, whose hash is the least in each."""
+    rng = random.Random(4)
+    words = [f"w{rng.getrandbits(40)}" for _ in range(200_000)]
+    least = int(np.argmin(rolling(Words([" ".join(words).encode()]).hashes, 8)))
+    common = " ".join(words[least : least + 8])
+    fill = lambda: " ".join(f"x{rng.getrandbits(60)}" for _ in range(12))
+    docs = spark.createDataFrame([(i, " ".join(f"{fill()} {common}" for _ in range(100))) for i in range(250)], "doc_id long, text string")
+    assert remove_repeated_passages(docs.repartition(8)).where(F.size("removed") > 0).count() == 0
+
+
 def test_empty_tables(spark, odd_docs):
     empty = odd_docs.where("false")
     assert near_duplicates(empty).count() == 0

@@ -3,7 +3,7 @@
 A mask picks some positions of a short word span and ignores the others, so a
 changed word at an ignored position leaves the hash equal.  Equal hashes of a
 benchmark item and a document align the two; around the hit, words are compared
-one by one, and the best-matching stretch decides.
+one by one, and an overlap needs a long enough stretch with four fifths equal words.
 """
 
 from __future__ import annotations
@@ -20,8 +20,14 @@ from pyspark.sql import functions as F
 from panelcast.llm.words import Words, groups, mix
 from panelcast.session import ship_package
 
-#: 1: the word counts, 0: it is ignored.
-MASKS = ("11011001011", "11101010011", "10110011101", "11010110101")
+#: Masks by the least number of words of an item; 1: the word counts, 0: it is ignored.
+#: Wherever the changed words of an overlap stand, one of the masks fits between them.
+MASKS = {
+    5: ("1111", "11101", "11011", "10111"),
+    6: ("11111", "111011", "101111", "111101", "110111"),
+    10: ("11111", "111011", "11010011"),
+    13: ("11110111", "11101001011", "110011111", "111010001011", "110100101011", "111011101", "1111111"),
+}
 MIN_ITEM_WORDS = 5
 OVERLAP_WORDS = 13
 MIN_MATCH = 0.8
@@ -61,15 +67,14 @@ def seed_hashes(hashes: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
 
 
 def build_seeds(items: list[tuple[object, str | None]]) -> Seeds:
-    """Items shorter than the masks are searched by all their words; below MIN_ITEM_WORDS not at all."""
-    spaced = [tuple(i for i, c in enumerate(m) if c == "1") for m in MASKS]
-    span = max(map(len, MASKS))
+    """Items below MIN_ITEM_WORDS are not searched."""
+    places_of = {n: [tuple(i for i, c in enumerate(m) if c == "1") for m in masks] for n, masks in MASKS.items()}
     words = [Words([folded(text)]).hashes for _, text in items]
-    short = sorted({len(w) for w in words if MIN_ITEM_WORDS <= len(w) < span})
-    masks = spaced + [tuple(range(n)) for n in short]
+    laid = [places_of[max(n for n in MASKS if n <= len(w))] if len(w) >= MIN_ITEM_WORDS else [] for w in words]
+    masks = list(dict.fromkeys(mask for own in laid for mask in own))
     keys, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i, w in enumerate(words):
-        for mask in spaced if len(w) >= span else [tuple(range(len(w)))] if len(w) >= MIN_ITEM_WORDS else []:
+        for mask in laid[i]:
             found = seed_hashes(w, mask)
             keys.append(found)
             owners.append(np.full(len(found), i))
@@ -92,6 +97,14 @@ def best_stretch(same: np.ndarray) -> tuple[int, int]:
     return int(np.argmin(total[: end + 1])), end
 
 
+def longest_stretch(same: np.ndarray) -> tuple[int, int]:
+    """[begin, end) of the longest stretch with at least four fifths matches."""
+    total = np.concatenate(([0], np.cumsum(np.where(same, 1, -4))))
+    begins = np.searchsorted(-np.minimum.accumulate(total), -total)
+    end = int(np.argmax(np.arange(len(total)) - begins))
+    return int(begins[end]), end
+
+
 def find_overlaps(texts: list[bytes], seeds: Seeds) -> list[tuple[int, int, int, int, int]]:
     """(text, item, first word, words, equal words) of the best overlap of each text and item."""
     words = Words(texts)
@@ -112,11 +125,14 @@ def find_overlaps(texts: list[bytes], seeds: Seeds) -> list[tuple[int, int, int,
         theirs = seeds.words[item]
         begin, end = max(shift, int(words.first[text])), min(shift + len(theirs), int(ends[text]))
         same = words.hashes[begin:end] == theirs[begin - shift : end - shift]
-        a, b = best_stretch(same)
-        equal = int(same[a:b].sum())
-        if equal >= MIN_MATCH * min(OVERLAP_WORDS, len(theirs)) and b - a >= min(OVERLAP_WORDS, MIN_MATCH * len(theirs)):
-            key, value = (text, item), (equal, b - a, begin + a - int(words.first[text]))
-            best[key] = max(best.get(key, value), value)
+        # The best stretch names the place more closely, but leaves out words beyond a change near its ends.
+        for stretch in (best_stretch, longest_stretch):
+            a, b = stretch(same)
+            equal = int(same[a:b].sum())
+            if equal >= MIN_MATCH * min(OVERLAP_WORDS, len(theirs)) and b - a >= min(OVERLAP_WORDS, MIN_MATCH * len(theirs)):
+                key, value = (text, item), (equal, b - a, begin + a - int(words.first[text]))
+                best[key] = max(best.get(key, value), value)
+                break
     return [(t, i, place, size, equal) for (t, i), (equal, size, place) in sorted(best.items())]
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from panelcast.llm.decontaminate import benchmark_overlaps, drop_contaminated
+from panelcast.llm.decontaminate import benchmark_overlaps, build_seeds, drop_contaminated, find_overlaps
 from panelcast.llm.html_text import main_text
 from panelcast.llm.mixing import mix_sources, write_out_mix
 from panelcast.llm.pii import base_spans, find_personal_data, mask, reliabilities
@@ -38,6 +39,22 @@ def test_changed_words_do_not_hide_a_benchmark_passage(spark, odd_docs):
     assert benchmark_overlaps(docs, benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("item_words", "copied", "changed"),
+    [(5, 5, 1), (6, 6, 1), (7, 7, 1), (8, 8, 1), (9, 9, 1), (10, 10, 2), (11, 11, 2), (12, 12, 2), (13, 13, 2), (15, 15, 1), (15, 15, 3), (40, 13, 2), (40, 15, 3), (40, 20, 4)],
+)
+def test_any_fifth_of_the_words_may_be_changed(item_words, copied, changed):
+    item = [f"w{i}" for i in range(item_words)]
+    begin = (item_words - copied) // 2
+    texts = []
+    for places in combinations(range(copied), changed):
+        words = item[begin : begin + copied]
+        for i in places:
+            words[i] = "other"
+        texts.append(" ".join(["before", *words, "after"]).encode())
+    assert [f[0] for f in find_overlaps(texts, build_seeds([(1, " ".join(item))]))] == list(range(len(texts)))
+
+
 def test_pattern_spans_match_plain_search():
     """Random strings over the characters that the patterns care about; no real data."""
     rng = random.Random(8)

@@ -34,10 +34,15 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\w-])")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{12,512}(?![A-Za-z0-9_/+-])")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{12,}+")
+_ANNOUNCING = r"(?:password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|credential|phone|tel|call|mobile|fax)"
+# Shorter tokens count only after an announcing word or an assignment.
+_SHORT = re.compile(rf"(?:[=:]\s*+[\"']?|{_ANNOUNCING}[^A-Za-z0-9_/+-]++)(?=([A-Za-z0-9_/+-]{{1,11}}+)(?![A-Za-z0-9_/+-]))", re.I)
 _SECRET_SHAPE = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{30,}|sk[-_]\w{16,}|xox[abp]-[\w-]{10,}|[0-9a-f]{16,}|eyJ[\w-]{10,}")
-_ANNOUNCED = re.compile(r"(?:password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|credential|phone|tel|call|mobile|fax)\W*$", re.I)
+_ANNOUNCED = re.compile(rf"{_ANNOUNCING}\W*$", re.I)
 _ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+# Kind, votes and shape of a short word.
+_PLAIN = "1,0,0,0,0,0,0,1"
 
 
 def luhn(digits: str) -> bool:
@@ -74,19 +79,19 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int, tuple[int, ...], tuple[int, ...]]]:
     """(kind, start, end, votes, shape) of further spans that touch no pattern span.
 
-    Long plain words come too, without votes: they show the labelers what
-    ordinary text looks like.
+    Long plain words come too, mostly without votes: they show the labelers
+    what ordinary text looks like.
     """
-    found = [(0, m) for m in _LOCAL_PHONE.finditer(text)] + [(1, m) for m in _TOKEN.finditer(text)]
-    for kind, m in found:
-        span = m[0]
-        if span.isalpha():
-            yield kind, m.start(), m.end(), (0, 0, 0, 0), (min(len(span) // 8, 6), 0, 0)
-            continue
+    phones = [m.span() for m in _LOCAL_PHONE.finditer(text)]
+    short = [m.span(1) for m in _SHORT.finditer(text)]
+    found = [(0, *p) for p in phones] + [(1, *m.span()) for m in _TOKEN.finditer(text)]
+    found += [(1, a, b) for a, b in short if not any(c < b and a < d for c, d in phones)]
+    for kind, start, end in found:
+        span = text[start:end]
         digits = sum(map(span.count, "0123456789"))
-        if any(a < m.end() and m.start() < b for _, a, b in taken):
+        if any(a < end and start < b for _, a, b in taken):
             continue
-        before = text[max(0, m.start() - 24) : m.start()]
+        before = text[max(0, start - 24) : start]
         upper, lower = any(c.isupper() for c in span), any(c.islower() for c in span)
         card = digits == len(span) <= 19 and luhn(span)
         votes = (
@@ -94,7 +99,7 @@ def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[
             int(bool(_ASSIGNED.search(before))), int(kind == 0 or card or 0 < digits < len(span)),
         )
         mixed = int(digits < len(span)) + int(upper and lower)
-        yield kind, m.start(), m.end(), votes, (min(len(span) // 8, 6), 4 * digits // len(span), mixed)
+        yield kind, start, end, votes, (min(len(span) // 8, 6), 4 * digits // len(span), mixed)
 
 
 def reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +129,9 @@ def _inputs(kind: np.ndarray, votes: np.ndarray, shape: np.ndarray) -> np.ndarra
 def learn_classifier(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Weights of the span classifier, learned from all texts without labels.
 
-    Candidates are counted per kind, votes and shape, so the table that reaches
+    Candidates are counted per kind, votes and shape, and all other words as
+    plain ones without votes: how rarely ordinary words are announced or
+    assigned is what gives those votes their weight.  So the table that reaches
     the driver has a fixed bound however large the corpus is.
     """
 
@@ -133,7 +140,9 @@ def learn_classifier(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 if text:
-                    seen.update(",".join(map(str, (kind, *votes, *shape))) for kind, _, _, votes, shape in _candidates(text, base_spans(text)))
+                    found = [",".join(map(str, (kind, *votes, *shape))) for kind, _, _, votes, shape in _candidates(text, base_spans(text))]
+                    seen.update(found)
+                    seen[_PLAIN] += max(0, len(text.split()) - len(found))
         yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["pattern", "n"])
 
     rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect()

@@ -76,6 +76,17 @@ def test_secrets_are_learned_from_votes(spark):
     assert found[100]["masked"] is None and found[101]["masked"] == "" and found[102]["masked"].endswith("call <PHONE>")
 
 
+def test_announced_secrets_of_any_length_and_letters_only(spark):
+    """Made-up credentials among much ordinary text, which shows how rare announced words are."""
+    secrets = ["correcthorsebattery", "hunter2", "opensesame", "Ab3" * 300]
+    rows = [(i, f"{prose(i, 1000)} plaincompoundword password={hashlib.md5(str(i).encode()).hexdigest()} end") for i in range(30)]
+    rows += [(100 + i, f"{prose(i, 20)} password={s} end") for i, s in enumerate(secrets)]
+    rows += [(200 + i, f"{prose(i, 20)} please call everybody now. Note: nothing extraordinary, and call me") for i in range(10)]
+    found = {r["doc_id"]: r["personal"]["masked"] for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[100 + i].endswith(" password=<SECRET> end") for i in range(len(secrets)))
+    assert all(found[i] == text for i, text in rows if i >= 200)
+
+
 def test_masking_joins_overlapping_spans():
     assert mask("abcdefghij", [("ip", 1, 4), ("card", 3, 6), ("phone", 8, 9)]) == "a<IP>ghi<PHONE>j".replace("ghi", "gh")
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.context_mixing import score_texts
+from panelcast.llm.conversation_repair import COUNTS, conversation_digests, repair_conversations
 from panelcast.llm.decontaminate import benchmark_overlaps
 from panelcast.llm.html_text import extract_main_text
 from panelcast.llm.mixing import mix_sources
@@ -13,12 +16,15 @@ from panelcast.llm.pii import KINDS, find_personal_data
 from panelcast.llm.quality import judge_quality
 from panelcast.llm.simhash import near_duplicates
 from panelcast.llm.substring_dedup import remove_repeated_passages
+from panelcast.llm.token_files import read_token_files, write_token_files
 from panelcast.llm.toxicity import score_toxicity
 from panelcast.llm.warc import read_archives, write_archives
+from panelcast.llm.word_runs import find_word_runs
 from panelcast.session import scratch_path
 from panelcast.sources.tables import read_table
 
 TOXIC_SCORE = 0.3
+TOKENIZER = "word_bpe_49k.json"
 
 
 def held_out(id_col: str, parts: int) -> Column:
@@ -98,3 +104,35 @@ def page_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
+
+
+def token_files_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids, read the files back and list each document's place, size and checksum.
+
+    The tokenizer lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    docs, path = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
+    write_token_files(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    found = read_token_files(spark, path, id_type=docs.schema["doc_id"].dataType.simpleString())
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs per document, the one that repeats most often, and digests of all runs and of the collapsed text."""
+    found = find_word_runs(docs)
+    rank = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("a"), (-r["period"]).alias("b"), r.alias("run")))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.array_max(rank)["run"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words",
+    ).withColumn("exponent_milli", F.expr("1000 * length DIV period"))
+
+
+def conversation_repair_report(turns: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every conversation, and a digest of the repaired one."""
+    plans, repaired = repair_conversations(turns)
+    digests = conversation_digests(repaired).withColumnRenamed("conv_id", "digest_id")
+    return plans.join(digests, F.col("conv_id").eqNullSafe(F.col("digest_id")), "left").select(
+        "conv_id", *COUNTS, "audit", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )

@@ -112,7 +112,7 @@ def token_files_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     The tokenizer lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
     docs, path = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
-    write_token_files(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER), by_words=True)
     found = read_token_files(spark, path, id_type=docs.schema["doc_id"].dataType.simpleString())
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -20,8 +20,10 @@ a lost task leaves nothing behind.
 from __future__ import annotations
 
 import json
+import os
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,10 @@ from panelcast.session import ship_package
 BLOCK_IDS = 1024
 #: Share of a block's values that the packed width must hold.
 PACKED_SHARE = 0.9
-FILE_BYTES = 64 << 20
+#: Text per file; readers hold a file in memory.
+FILE_BYTES = 32 << 20
 END_ID = 1
+CACHE_BYTES = 1 << 24
 
 _BLOCK = "<HHIBBB"
 _TRAILER = "<7Q8s"
@@ -103,13 +107,41 @@ class TokenFile:
         return np.concatenate(found or [np.zeros(0, np.uint32)])[begin - first * BLOCK_IDS : end - first * BLOCK_IDS]
 
 
+class WordEncoder:
+    """Token ids of texts for a tokenizer that drops white space and never looks across it.
+
+    Every distinct word is encoded once and remembered, up to ``limit`` bytes of words.
+    """
+
+    def __init__(self, tokenizer, limit: int = CACHE_BYTES):
+        self.tokenizer, self.limit = tokenizer, limit
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = [text.encode().split() for text in texts]
+        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        self.size += sum(map(len, new))
+        if self.size > self.limit:
+            self.known.clear()
+            new = list(set(chain.from_iterable(split)))
+            self.size = sum(map(len, new))
+        for i in range(0, len(new), 4096):
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in new[i : i + 4096]], add_special_tokens=False)
+            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new[i : i + 4096], found))
+        for words in split:
+            yield np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID,
+    by_words: bool = False,
 ) -> None:
     """Encode every text, append ``end_id`` to each, and write the ids in ascending order of document id.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library, read on the
-    driver and sent to the tasks.  Null and empty texts give the end id alone.
+    driver and sent to the tasks.  For a tokenizer that drops white space and
+    never looks across it, ``by_words`` gives the same ids much faster.  Null and empty texts give the end id alone.
     Null document ids come first; rows with equal ids are ordered by a hash of
     their text.  The number of files grows with the size of the texts.  An
     empty table gives a file without documents, or none.
@@ -123,9 +155,13 @@ def write_token_files(
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_BYTES))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(model.value)
+        whole_texts = lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        encoded = WordEncoder(tokenizer) if by_words else whole_texts
         names, sizes, starts = [], [], []
         left, at, total = np.zeros(0, np.uint32), 0, 0
 
@@ -143,8 +179,7 @@ def write_token_files(
             return out
 
         for batch in groups(batches, "text"):
-            found = tokenizer.encode_batch_fast(batch.column("text").to_pylist(), add_special_tokens=False)
-            ids = [np.array([*e.ids, end_id], np.uint32) for e in found]
+            ids = [np.append(np.asarray(x, np.uint32), np.uint32(end_id)) for x in encoded(batch.column("text").to_pylist())]
             names += [None if x is None else str(x) for x in batch.column("id").to_pylist()]
             sizes += map(len, ids)
             ids = np.concatenate([left, *ids])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.conversation_repair import _code, _MEANING, cheapest_edits, repair_conversations
 from panelcast.llm.jobs import conversation_repair_report, word_run_report
-from panelcast.llm.token_files import TokenFile, decode_block, encode_block, read_token_files, write_token_files
+from panelcast.llm.token_files import TokenFile, WordEncoder, decode_block, encode_block, read_token_files, write_token_files
 from panelcast.llm.word_runs import SquareCatchers, collapse, find_word_runs, text_runs
 from panelcast.session import scratch_path
 
@@ -112,6 +112,17 @@ def test_token_files_give_back_all_ids_in_order(spark, odd_docs, odd_texts, toke
     assert np.array_equal(file.ids(0, file.n_ids)[1500:2100], file.ids(1500, 2100))
 
 
+def test_words_apart_give_the_same_ids(odd_texts, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    texts = [t or "" for _, t in odd_texts]
+    expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for limit in (1, 1 << 20):
+        encoder = WordEncoder(tokenizer, limit)
+        assert [x.tolist() for text in texts for x in encoder([text])] == expected
+
+
 def test_an_empty_table_gives_no_documents(spark, tokenizer_file):
     path = scratch_path(spark, "tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_file)

@@ -22,7 +22,8 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -40,7 +41,8 @@ PACKED_SHARE = 0.9
 #: Text per file; readers hold a file in memory.
 FILE_BYTES = 32 << 20
 END_ID = 1
-CACHE_BYTES = 1 << 24
+#: Bytes of the words that a Python worker remembers.
+CACHE_BYTES = 6 << 20
 
 _BLOCK = "<HHIBBB"
 _TRAILER = "<7Q8s"
@@ -110,7 +112,7 @@ class TokenFile:
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space and never looks across it.
 
-    Every distinct word is encoded once and remembered, up to ``limit`` bytes of words.
+    Every distinct word is encoded once and remembered, up to ``limit`` bytes.
     """
 
     def __init__(self, tokenizer, limit: int = CACHE_BYTES):
@@ -120,19 +122,29 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        words = set(chain.from_iterable(split))
+        new = [w for w in words if w not in self.known]
         self.size += sum(map(len, new))
         if self.size > self.limit:
             self.known.clear()
-            new = list(set(chain.from_iterable(split)))
-            self.size = sum(map(len, new))
-        for i in range(0, len(new), 4096):
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new[i : i + 4096]], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new[i : i + 4096], found))
+            new, self.size = list(words), sum(map(len, words))
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
         for words in split:
             yield np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str, by_words: bool) -> Callable[[list[str]], Iterable]:
+    """The encoder of a Python worker, which its tasks share one after the other."""
+    # One task has one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(model)
+    return WordEncoder(tokenizer) if by_words else lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID,
     by_words: bool = False,
@@ -155,13 +167,7 @@ def write_token_files(
     files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FILE_BYTES))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(model.value)
-        whole_texts = lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-        encoded = WordEncoder(tokenizer) if by_words else whole_texts
+        encoded = _encoder(model.value, by_words)
         names, sizes, starts = [], [], []
         left, at, total = np.zeros(0, np.uint32), 0, 0
 

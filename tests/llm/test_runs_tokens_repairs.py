@@ -88,6 +88,7 @@ def tokenizer_file(tmp_path_factory):
     words = {w: i for i, w in enumerate(["?", ".", "same", "words", "here", "One", "Two"])} | {"rare": 48_000}
     tokenizer = Tokenizer(models.WordLevel(words, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    tokenizer.add_special_tokens(["<end>"])
     path = tmp_path_factory.mktemp("tokenizer") / "words.json"
     tokenizer.save(str(path))
     return str(path)
@@ -116,7 +117,7 @@ def test_words_apart_give_the_same_ids(odd_texts, tokenizer_file):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    texts = [t or "" for _, t in odd_texts]
+    texts = [*(t or "" for _, t in odd_texts), "same<end>words <end> here"]
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     for limit in (1, 1 << 20):
         encoder = WordEncoder(tokenizer, limit)

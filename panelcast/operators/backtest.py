@@ -84,3 +84,72 @@ def fold_assignment(keys: DataFrame, folds: DataFrame, min_train_rows: int = 10,
     )
     ok = sizes.where((F.col("n_test") > 0) & (F.col("n_train") >= min_train_rows)).select("target", "horizon", "fold")
     return j.join(F.broadcast(ok), ["target", "horizon", "fold"], "left_semi")
+
+
+def countable_rows(panel: DataFrame, targets: Sequence[str] = TARGETS, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """(target, horizon, iso3, year) of the rows that get a label once gaps are filled.
+
+    Such a row has another one ``horizon`` rows later, and its area has a value of the target in some year.
+    """
+    w = area_window()
+    whole = Window.partitionBy("iso3")
+    pairs = [
+        F.struct(F.lit(t).alias("target"), F.lit(h).alias("horizon"), (F.lead("year", h).over(w).isNotNull() & F.max(t).over(whole).isNotNull()).alias("counts"))
+        for t in targets for h in horizons
+    ]
+    return panel.select("iso3", "year", F.array(*pairs).alias("_p")).select("iso3", "year", F.inline("_p")).where("counts").select(
+        "target", "horizon", "iso3", "year"
+    )
+
+
+def backtest_splits(rows: DataFrame, min_train: int = 3, max_splits: int = 8, train_ratio: float = 0.6, min_train_rows: int = 10) -> DataFrame:
+    """The train and test years that each target and horizon is scored on.
+
+    Rolling folds need more than ``min_train`` years, for horizons of 20 and
+    more six; with fewer years, the first ``train_ratio`` of them train and all
+    others test.  ``used`` says whether a split has enough rows to train on.
+    Only counts per year enter the windows.
+    """
+    years = rows.groupBy("target", "horizon", "year").agg(F.count(F.lit(1)).alias("n"))
+    pair = Window.partitionBy("target", "horizon")
+    w = pair.orderBy("year")
+    y = years.select(
+        "target", "horizon", "year", F.row_number().over(w).alias("i"), F.count(F.lit(1)).over(pair).alias("N"),
+        F.sum("n").over(w).alias("train_rows"), F.sum("n").over(pair).alias("rows"), F.max("year").over(pair).alias("last_year"),
+        F.lead("year").over(w).alias("test_year"), F.lead("n").over(w).alias("next_rows"),
+    )
+    holdout = F.col("N") <= F.when(F.col("horizon") >= 20, 5).otherwise(min_train)
+    chosen = F.when(holdout, F.col("i") == F.greatest(F.lit(1), F.floor(F.lit(train_ratio) * F.col("N")))).otherwise(
+        F.col("i").between(min_train, min_train + max_splits - 1)
+    )
+    return y.where(chosen & F.col("test_year").isNotNull()).select(
+        "target", "horizon", F.when(holdout, 1).otherwise(F.col("i") - min_train + 1).alias("split"),
+        F.when(holdout, "holdout").otherwise("rolling").alias("mode"), F.col("year").alias("train_end_year"), "test_year",
+        F.when(holdout, F.col("last_year")).otherwise(F.col("test_year")).alias("test_end_year"), "train_rows",
+        F.when(holdout, F.col("rows") - F.col("train_rows")).otherwise(F.col("next_rows")).alias("test_rows"),
+        (F.col("train_rows") >= min_train_rows).alias("used"),
+    )
+
+
+def leakage_audit(feature_panel: DataFrame, clean_obs: DataFrame, min_clean_rows: int = 10) -> DataFrame:
+    """Training rows per fold that know more than could be known in the test year.
+
+    ``late_labels`` come from after the test year.  ``backfilled`` rows stand
+    before their area's first observation of the target, so that the panel
+    holds a later value there.
+    """
+    later = [x for h in HORIZONS for x in (F.lit(h), F.lead("year", h).over(area_window()))]
+    years = feature_panel.select("iso3", "year", F.create_map(*later).alias("later"))
+    first = clean_obs.where(F.col("value").isNotNull()).groupBy(F.col("indicator").alias("target"), "iso3").agg(F.min("year").alias("first_year"))
+    keys = supervised_keys(feature_panel)
+    folds = rolling_origin_folds(keys)
+    train = fold_assignment(keys, folds).where("role = 'train'").join(years, ["iso3", "year"]).join(first, ["target", "iso3"], "left")
+    # Bounded by targets x horizons x folds.
+    train = train.join(F.broadcast(folds.select("target", "horizon", "fold", "test_year")), ["target", "horizon", "fold"])
+    late = F.col("later")[F.col("horizon")] > F.col("test_year")
+    early = F.coalesce(F.col("first_year") > F.col("year"), F.lit(True))
+    counted = train.groupBy("target", "horizon", "fold", "test_year").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.count_if(late).alias("late_labels"), F.count_if(early).alias("backfilled"),
+        F.count_if(~late & ~early).alias("clean_rows"),
+    )
+    return counted.withColumn("usable", F.col("clean_rows") >= min_clean_rows)

@@ -9,13 +9,13 @@ NULL value stays NULL.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import clip, pct_change
+from panelcast.functions.columns import clip, nan_to_null, pct_change
 
 
 @dataclass(frozen=True)
@@ -198,15 +198,40 @@ def scenario_impact_matrix(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def presets_table(spark) -> DataFrame:
-    """The preset registry as a table: name, category, description, rule count."""
-    rows = [(s.name, s.category, s.description, len(s.rules)) for s in PRESETS.values()]
-    return spark.createDataFrame(rows, "scenario string, category string, description string, rules int")
+#: An example of a user's own scenario.
+EXAMPLE_RULES = (
+    add("unemployment_rate", -0.3, floor=2), scale("internet_users", 0.05, cap=100), add("internet_users", -0.5),
+    scale("gdp_per_capita", 0.01), add("robot_density", 1.0),
+)
 
 
-def start_rows(feature_panel: DataFrame, measures: Sequence[str]) -> DataFrame:
-    return feature_panel.select("iso3", "year", *measures)
+def latest_known(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each area's last year, and the latest non-null value of every measure."""
+    known = lambda m: nan_to_null(F.col(m))
+    return panel.groupBy("iso3").agg(
+        F.max("year").alias("year"), *[F.max_by(known(m), F.when(known(m).isNotNull(), F.col("year"))).alias(m) for m in measures]
+    )
+
 
+def rule_expressions(rules: Sequence[Rule], measures: Sequence[str], t: Column) -> dict[str, Column]:
+    """The column that an ordered list of rules makes of each measure.
 
-def projection_measures(measures: Mapping | Sequence[str]) -> list[str]:
-    return list(measures)
+    A rule works on what earlier rules made of its measure.  Rules on measures
+    that are not there are skipped; an unknown kind raises ValueError.
+    """
+    unknown = {r.kind for r in rules} - {"add", "scale"}
+    if unknown:
+        raise ValueError(f"unknown rule kind(s): {', '.join(sorted(unknown))}")
+    columns = {m: F.col(m) for m in measures}
+    for rule in rules:
+        if rule.measure in columns:
+            columns[rule.measure] = _trend_expr(columns[rule.measure], rule, t)
+    return columns
+
+
+def project_rules(panel: DataFrame, rules: Sequence[Rule], horizon: int = 20, measures: Sequence[str] | None = None) -> DataFrame:
+    """Project every area's latest known values under a list of rules, one row per future year."""
+    measures = list(measures) if measures is not None else [c for c in panel.columns if c not in ("iso3", "year")]
+    steps = latest_known(panel, measures).select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    columns = rule_expressions(rules, measures, F.col("step") - 1)
+    return steps.select("iso3", (F.col("year") + F.col("step")).alias("year"), *[columns[m].cast("double").alias(m) for m in measures])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import INDICATORS
 from panelcast.operators import explore
+from panelcast.operators.history import observation_history
 from panelcast.operators.observations import usable_observations
 from panelcast.operators.panel import enrich_panel
 from panelcast.plans import inputs
@@ -187,3 +188,8 @@ def filter_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def modelling_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled panel with time, interaction and lag features, complete rows only."""
     return explore.modelling_table(fill_forward_median_job(spark, data_dir))
+
+
+def observation_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every observation with the time during which it was valid."""
+    return observation_history(inputs.observations(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import audit, results
+from panelcast.operators.history import forecast_verification
 from panelcast.operators.observations import clean_observations
 from panelcast.plans import inputs
 from panelcast.session import checkpoint_root, scratch_path
@@ -174,3 +175,8 @@ def top_movers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_extrapolation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-year predictions stretched linearly to ten and twenty years."""
     return results.horizon_extrapolation(inputs.forecasts(spark, data_dir), inputs.clean_obs(spark, data_dir))
+
+
+def forecast_verification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of stored forecasts against the values observed since, and their skill against no change."""
+    return forecast_verification(inputs.forecasts(spark, data_dir), inputs.observations(spark, data_dir))

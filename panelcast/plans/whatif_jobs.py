@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.catalog import INDICATORS
+from panelcast.catalog import BASE_MEASURES, INDICATORS
 from panelcast.operators import whatif
-from panelcast.operators.panel import panel_base_measures
+from panelcast.operators.panel import enrich_panel, panel_base_measures
 from panelcast.plans import inputs
 from panelcast.session import checkpoint_root, scratch_path
 from panelcast.sources import files
+from panelcast.sources.tables import read_side_tables
 
 
 def _start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -76,3 +79,9 @@ def scenario_impact_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean final value and mean percent change per preset and measure."""
     proj, start, _ = all_projections(spark, data_dir)
     return whatif.scenario_impact_matrix(whatif.scenario_outcomes(proj, start, INDICATORS))
+
+
+def custom_scenario_projection_job(spark: SparkSession, data_dir: str, rules: Sequence[whatif.Rule] = whatif.EXAMPLE_RULES) -> DataFrame:
+    """20-year projection of every area under the user's own list of rules."""
+    panel = enrich_panel(inputs.panel(spark, data_dir), read_side_tables(spark, data_dir))
+    return whatif.project_rules(panel, rules, 20, BASE_MEASURES)

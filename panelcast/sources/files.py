@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # NULL is written as \N and an empty string as "", so the two stay distinct;
@@ -24,8 +25,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with an explicit schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read a headed CSV folder; its header says which column is which, ``schema`` their types.
+
+    Columns that the schema lacks are left out, and columns that the files lack
+    are null.  Files of one folder must have the same header.
+    """
+    names = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    stored = T.StructType([schema[n] if n in schema.names else T.StructField(n, T.StringType()) for n in names])
+    read = spark.read.schema(stored).options(**CSV_READ_OPTIONS, enforceSchema="false").csv(path)
+    return read.select(*[F.col(f"`{f.name}`") if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import HORIZONS, TARGETS
-from panelcast.operators import backtest, learners, regression
+from panelcast.operators import backtest, fold_learners, learners, regression
 from panelcast.session import checkpoint_root, scratch_path
 from panelcast.operators.panel import feature_columns
 from panelcast.plans import inputs
@@ -71,34 +73,51 @@ def elastic_net_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_model_backtest(spark, data_dir, "elastic_net_regression")
 
 
-def tree_model_backtest(spark: SparkSession, data_dir: str, preset: str) -> DataFrame:
-    lp, specs, _, folds, _ = fold_design(spark, data_dir)
-    fold_list = [r.asDict() for r in folds.collect()]
-    out = learners.backtest_learner(spark, lp, specs, fold_list, learners.TREE_PRESETS[preset],
-                                    scratch_path(spark, preset))
-    return out.select(*OUT_COLUMNS)
+def learner_backtest(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
+    """Test predictions of tree learners or networks on every fold.
+
+    Folds of up to LOCAL_ROWS training rows are fitted each in one task, all of
+    them in one job.  Larger folds go to MLlib's distributed trees and to the
+    network that is trained by averaging.
+    """
+    lp, specs, feats, folds, _ = fold_design(spark, data_dir)
+    splits = folds.withColumnRenamed("fold", "split").withColumn("test_end_year", F.col("test_year"))
+    rows = fold_learners.split_rows(lp, specs, splits, ["x"])
+    sizes = rows.where("NOT is_test").groupBy(*fold_learners.SPLIT).count().collect()
+    large = {(r["target"], r["horizon"], r["split"]) for r in sizes if r["count"] > fold_learners.LOCAL_ROWS}
+    if large:
+        small = spark.createDataFrame([k for k in map(lambda r: tuple(r)[:3], sizes) if k not in large], "target string, horizon int, split int")
+        rows = rows.join(F.broadcast(small), [*fold_learners.SPLIT], "left_semi")
+    out = fold_learners.local_predictions(rows, models, len(sizes) - len(large)).withColumnRenamed("split", "fold").select("model", *OUT_COLUMNS)
+    if large:
+        chosen = [r.asDict() for r in folds.collect() if (r["target"], r["horizon"], r["fold"]) in large]
+        for model in models:
+            if model in learners.TREE_PRESETS:
+                part = learners.backtest_learner(spark, lp, specs, chosen, learners.TREE_PRESETS[model], scratch_path(spark, model))
+            else:
+                part = averaged_network(spark, lp, specs, len(feats), folds, chosen)
+            out = out.unionByName(part.select(F.lit(model).alias("model"), *OUT_COLUMNS))
+    return out
 
 
 def tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One regression tree (depth <= 10) per target, horizon and fold, scored on test rows."""
-    return tree_model_backtest(spark, data_dir, "tree_regression")
+    return learner_backtest(spark, data_dir, ["tree_regression"]).drop("model")
 
 
 def forest_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest of 100 depth-10 trees per target, horizon and fold."""
-    return tree_model_backtest(spark, data_dir, "forest_regression")
+    return learner_backtest(spark, data_dir, ["forest_regression"]).drop("model")
 
 
 def boosted_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 rounds, rate 0.1, depth 5) per target, horizon and fold."""
-    return tree_model_backtest(spark, data_dir, "boosted_regression")
+    return learner_backtest(spark, data_dir, ["boosted_regression"]).drop("model")
 
 
 def subsampled_boosting_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with 0.8 row and column sampling, two presets, per target, horizon and fold."""
-    a = tree_model_backtest(spark, data_dir, "sampled_boost_min3").withColumn("model", F.lit("sampled_boost_min3"))
-    b = tree_model_backtest(spark, data_dir, "sampled_boost_min20").withColumn("model", F.lit("sampled_boost_min20"))
-    return a.unionByName(b)
+    return learner_backtest(spark, data_dir, ["subsampled_boosting_1", "subsampled_boosting_2"])
 
 
 def baseline_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,20 +288,19 @@ def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense network (one 32-unit ReLU layer) per target, horizon and fold, trained by parameter averaging."""
+    """Dense networks (100-50, and 128-64-32 with dropout) per target, horizon and fold, trained with Adam."""
+    return learner_backtest(spark, data_dir, ["neural_regression_1", "neural_regression_2"])
+
+
+def averaged_network(spark: SparkSession, lp: DataFrame, specs: list[tuple[str, int]], p: int, folds: DataFrame, chosen: list[dict]) -> DataFrame:
+    """A network of 32 units for each chosen fold, trained on all tasks by parameter averaging."""
     from panelcast.operators import neural
 
-    lp, specs, feats, folds, test = fold_design(spark, data_dir)
-    p = len(feats)
-    fold_list = [r.asDict() for r in folds.collect()]
     x_mean, x_std = regression.feature_moments(lp, p)
-    train_keys = _keys_from_labels(lp, specs)
-    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year")
-    stats = train_keys.join(F.broadcast(f), (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh"))
-                            & (F.col("year") <= F.col("train_end_year"))).groupBy("target", "horizon", "fold").agg(
-        F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).collect()
+    splits = folds.withColumnRenamed("fold", "split").withColumn("test_end_year", F.col("test_year"))
+    rows = fold_learners.split_rows(lp, specs, splits, ["x"]).withColumnRenamed("split", "fold")
+    stats = rows.where("NOT is_test").groupBy("target", "horizon", "fold").agg(F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).collect()
     y_stats = {(r["target"], r["horizon"], r["fold"]): (r["mu"], r["sd"] or 1.0) for r in stats}
-    weights = neural.train_networks(lp, specs, fold_list, p, x_mean, x_std, y_stats)
-    pred = neural.predict_networks(test.select("target", "horizon", "fold", "iso3", "year", "label", "x"),
-                                   weights, p, x_mean, x_std, y_stats)
-    return pred.select(*OUT_COLUMNS)
+    weights = neural.train_networks(lp, specs, chosen, p, x_mean, x_std, y_stats)
+    test = rows.where("is_test").select("target", "horizon", "fold", "iso3", "year", "label", "x")
+    return neural.predict_networks(test, weights, p, x_mean, x_std, y_stats).where("NOT isnan(prediction)")

@@ -189,12 +189,41 @@ def triangle(rows: np.ndarray) -> np.ndarray:
     return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
 
 
+def shortest_solution(a: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The shortest z with a' z = c, for ``a`` of full column rank whose rows may differ by many orders of magnitude.
+
+    Householder steps on rows from large to small, always taking the longest
+    remaining column first, keep every row's own relative precision.
+    """
+    n, k = a.shape
+    rows = np.argsort(-np.abs(a).max(axis=1), kind="stable")
+    a, columns, steps = a[rows].copy(), np.arange(k), []
+    for j in range(k):
+        longest = j + int(np.argmax((a[j:, j:] ** 2).sum(axis=0)))
+        a[:, [j, longest]], columns[[j, longest]] = a[:, [longest, j]], columns[[longest, j]]
+        v = a[j:, j].copy()
+        v[0] += np.copysign(np.linalg.norm(v), v[0])
+        v /= np.abs(v).max()
+        factor = 2 / (v @ v)
+        a[j:, j:] -= np.outer(factor * v, v @ a[j:, j:])
+        steps.append((factor, v))
+    y = np.zeros(n)
+    for j in range(k):
+        y[j] = (c[columns[j]] - a[:j, j] @ y[:j]) / a[j, j]
+    for j in reversed(range(k)):
+        factor, v = steps[j]
+        y[j:] -= factor * v * (v @ y[j:])
+    z = np.empty(n)
+    z[rows] = y
+    return z
+
+
 def solve_min_norm(a: np.ndarray, c: np.ndarray) -> np.ndarray:
     """The shortest of the vectors b that minimise |c - a b|.
 
     The rank is taken with columns at unit length, so that small features count
-    as much as large ones; the part in the null space is then removed in the
-    features' own units.
+    as much as large ones; the shortest vector is then sought in the features'
+    own units.
     """
     size = np.linalg.norm(a, axis=0)
     used = size > 0
@@ -202,13 +231,9 @@ def solve_min_norm(a: np.ndarray, c: np.ndarray) -> np.ndarray:
     if not used.any():
         return b
     scale = size[used]
-    u, s, vt = np.linalg.svd(a[:, used] / scale, full_matrices=True)
+    u, s, vt = np.linalg.svd(a[:, used] / scale, full_matrices=False)
     rank = int((s > RANK_TOLERANCE * s[0]).sum())
-    z = vt[:rank].T @ ((u[:, :rank].T @ c) / s[:rank]) / scale
-    if rank < len(scale):
-        null, _ = np.linalg.qr(vt[rank:].T / scale[:, None])
-        z -= null @ (null.T @ z)
-    b[used] = z
+    b[used] = shortest_solution(scale[:, None] * vt[:rank].T, (u[:, :rank].T @ c) / s[:rank])
     return b
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import HORIZONS, TARGETS
-from panelcast.operators import backtest, fold_learners, learners, regression
+from panelcast.operators import backtest, learners, regression
 from panelcast.session import checkpoint_root, scratch_path
 from panelcast.operators.panel import feature_columns
 from panelcast.plans import inputs
+from panelcast.plans.split_learners import learner_predictions
 
 OUT_COLUMNS = ("target", "horizon", "fold", "iso3", "year", "label", "prediction")
 BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression")
@@ -74,30 +75,11 @@ def elastic_net_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learner_backtest(spark: SparkSession, data_dir: str, models: Sequence[str]) -> DataFrame:
-    """Test predictions of tree learners or networks on every fold.
-
-    Folds of up to LOCAL_ROWS training rows are fitted each in one task, all of
-    them in one job.  Larger folds go to MLlib's distributed trees and to the
-    network that is trained by averaging.
-    """
+    """Test predictions of tree learners or networks on every fold."""
     lp, specs, feats, folds, _ = fold_design(spark, data_dir)
     splits = folds.withColumnRenamed("fold", "split").withColumn("test_end_year", F.col("test_year"))
-    rows = fold_learners.split_rows(lp, specs, splits, ["x"])
-    sizes = rows.where("NOT is_test").groupBy(*fold_learners.SPLIT).count().collect()
-    large = {(r["target"], r["horizon"], r["split"]) for r in sizes if r["count"] > fold_learners.LOCAL_ROWS}
-    if large:
-        small = spark.createDataFrame([k for k in map(lambda r: tuple(r)[:3], sizes) if k not in large], "target string, horizon int, split int")
-        rows = rows.join(F.broadcast(small), [*fold_learners.SPLIT], "left_semi")
-    out = fold_learners.local_predictions(rows, models, len(sizes) - len(large)).withColumnRenamed("split", "fold").select("model", *OUT_COLUMNS)
-    if large:
-        chosen = [r.asDict() for r in folds.collect() if (r["target"], r["horizon"], r["fold"]) in large]
-        for model in models:
-            if model in learners.TREE_PRESETS:
-                part = learners.backtest_learner(spark, lp, specs, chosen, learners.TREE_PRESETS[model], scratch_path(spark, model))
-            else:
-                part = averaged_network(spark, lp, specs, len(feats), folds, chosen)
-            out = out.unionByName(part.select(F.lit(model).alias("model"), *OUT_COLUMNS))
-    return out
+    found = learner_predictions(spark, lp, specs, len(feats), splits, models)
+    return found.withColumnRenamed("split", "fold").select("model", *OUT_COLUMNS)
 
 
 def tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,17 +272,3 @@ def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def neural_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense networks (100-50, and 128-64-32 with dropout) per target, horizon and fold, trained with Adam."""
     return learner_backtest(spark, data_dir, ["neural_regression_1", "neural_regression_2"])
-
-
-def averaged_network(spark: SparkSession, lp: DataFrame, specs: list[tuple[str, int]], p: int, folds: DataFrame, chosen: list[dict]) -> DataFrame:
-    """A network of 32 units for each chosen fold, trained on all tasks by parameter averaging."""
-    from panelcast.operators import neural
-
-    x_mean, x_std = regression.feature_moments(lp, p)
-    splits = folds.withColumnRenamed("fold", "split").withColumn("test_end_year", F.col("test_year"))
-    rows = fold_learners.split_rows(lp, specs, splits, ["x"]).withColumnRenamed("split", "fold")
-    stats = rows.where("NOT is_test").groupBy("target", "horizon", "fold").agg(F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd")).collect()
-    y_stats = {(r["target"], r["horizon"], r["fold"]): (r["mu"], r["sd"] or 1.0) for r in stats}
-    weights = neural.train_networks(lp, specs, chosen, p, x_mean, x_std, y_stats)
-    test = rows.where("is_test").select("target", "horizon", "fold", "iso3", "year", "label", "x")
-    return neural.predict_networks(test, weights, p, x_mean, x_std, y_stats).where("NOT isnan(prediction)")

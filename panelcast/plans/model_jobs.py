@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.catalog import HORIZONS, TARGETS
-from panelcast.operators import backtest, learners, regression
+from panelcast.functions.metrics import r2, rmse
+from panelcast.operators import backtest, regression
+from panelcast.operators.explore import random_holdout
 from panelcast.session import checkpoint_root, scratch_path
 from panelcast.operators.panel import feature_columns
 from panelcast.plans import inputs
-from panelcast.plans.split_learners import learner_predictions
+from panelcast.plans.split_learners import learner_predictions, split_predictions
 
 OUT_COLUMNS = ("target", "horizon", "fold", "iso3", "year", "label", "prediction")
+SPLITS = "target string, horizon int, split int, train_end_year int, test_year int, test_end_year int"
+#: More than any year of a panel.
+EARLIER = 1_000_000
 BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression")
 
 
@@ -148,76 +153,66 @@ def voting_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def holdout_comparison_job(spark: SparkSession, data_dir: str, target: str = "unemployment_rate",
-                           horizon: int = 5) -> DataFrame:
-    """Train and test RMSE and R squared per regressor on the seeded 80/20 split, ranked by test RMSE."""
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import LinearRegression
-
-    from panelcast.functions.metrics import r2, rmse
-    from panelcast.operators.explore import random_holdout
-
-    lp, specs, feats, _, _ = fold_design(spark, data_dir)
-    lp = regression.centre_features(lp, len(feats))
-    label = f"_l{specs.index((target, horizon))}"
-    rows = lp.where(F.col(label).isNotNull()).select("iso3", "year", array_to_vector("x").alias("v"),
-                                                     F.col(label).alias("y"))
-    rows = rows.join(random_holdout(rows.select("iso3", "year")), ["iso3", "year"]).checkpoint(eager=True)
-    train = rows.where(F.col("split") == "train")
-    n = train.count()
-    sd_y = train.agg(F.stddev_pop("y")).first()[0] or 1.0
-    l1, l2 = 0.05, 0.025 * 2
-    estimators = {
-        "linear_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=0.0, solver="normal"),
-        "ridge_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=sd_y / n, elasticNetParam=0.0,
-                                             standardization=False, solver="normal"),
-        "lasso_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=0.1, elasticNetParam=1.0,
-                                             standardization=False, maxIter=500),
-        "elastic_net_regression": LinearRegression(featuresCol="v", labelCol="y", regParam=l1 + l2 * sd_y,
-                                                   elasticNetParam=l1 / (l1 + l2 * sd_y), standardization=False,
-                                                   maxIter=500),
-    }
-    for name in ("tree_regression", "forest_regression", "boosted_regression"):
-        estimators[name] = learners.TREE_PRESETS[name]()
-    out = None
-    for name, est in estimators.items():
-        scored_rows = est.fit(train).transform(rows)
-        part = scored_rows.groupBy("split").agg(rmse("y", "prediction").alias("rmse"), r2("y", "prediction").alias("r2"))
-        part = part.groupBy().pivot("split", ["train", "test"]).agg(F.first("rmse").alias("rmse"), F.first("r2").alias("r2"))
-        part = part.select(F.lit(name).alias("model"), F.col("train_rmse"), F.col("train_r2"), F.col("test_rmse"),
-                           F.col("test_r2"))
-        out = part if out is None else out.unionByName(part)
-    ranked = out.checkpoint(eager=True)
-    from pyspark.sql import Window
-
-    return ranked.select("*", F.row_number().over(Window.orderBy(F.asc_nulls_last("test_rmse"), "model")).alias("rank"))
-
-
-def score_latest_job(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                     target: str = "unemployment_rate", horizon: int = 5) -> DataFrame:
-    """Fit a scaler and ridge regressor on every labelled row, save the pipeline, reload it
-    and predict the target ``horizon`` years after the latest panel year of each area."""
-    from pyspark.ml import Pipeline, PipelineModel
-    from pyspark.ml.feature import StandardScaler
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import LinearRegression
-
-    lp, specs, _, _, _ = fold_design(spark, data_dir)
-    label = f"_l{specs.index((target, horizon))}"
-    train = lp.where(F.col(label).isNotNull()).select(array_to_vector("x").alias("raw"), F.col(label).alias("y"))
-    pipe = Pipeline(stages=[
-        StandardScaler(inputCol="raw", outputCol="v", withMean=True, withStd=True),
-        LinearRegression(featuresCol="v", labelCol="y", regParam=0.1, elasticNetParam=0.0),
-    ])
+def holdout_comparison_job(
+    spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGETS, horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Train and test RMSE and R squared of every regressor on the seeded 80/20 split, ranked by test RMSE.
+
+    One row per target, horizon and model; ``targets`` and ``horizons`` narrow it on request.
+    """
+    checkpoint_root(spark)
+    panel = inputs.feature_panel(spark, data_dir)
+    feats = [c for c in feature_columns() if c in panel.columns]
+    lp, specs = regression.labelled_panel(panel, feats, targets, horizons)
+    side = random_holdout(lp.select("iso3", "year"))
+    lp = lp.join(side, ["iso3", "year"]).checkpoint(eager=True)
+    # Training rows stand a second time before year 0, so that one split trains on them and tests on all rows.
+    early = lp.where("split = 'train'").withColumn("year", F.col("year") - EARLIER)
+    whole = spark.createDataFrame([(t, h, 1, 0, 1, EARLIER) for t, h in specs], SPLITS)
+    found = split_predictions(spark, early.unionByName(lp).drop("split").checkpoint(eager=True), specs, len(feats), whole)
+    scores = found.drop("split").join(side, ["iso3", "year"]).groupBy("target", "horizon", "model").pivot("split", ["train", "test"]).agg(
+        rmse("label", "prediction").alias("rmse"), r2("label", "prediction").alias("r2"))
+    rank = Window.partitionBy("target", "horizon").orderBy(F.asc_nulls_last("test_rmse"), "model")
+    return scores.select("target", "horizon", "model", "train_rmse", "train_r2", "test_rmse", "test_r2", F.row_number().over(rank).alias("rank"))
+
+
+def score_latest_job(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, targets: Sequence[str] = TARGETS, horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Predict every target ``horizon`` years after the latest panel year of each area with a saved model.
+
+    A scaler and a ridge regression per target and horizon are fitted on all
+    labelled rows, saved as one table, read back and applied.
+    """
+    checkpoint_root(spark)
+    panel = inputs.feature_panel(spark, data_dir)
+    feats = [c for c in feature_columns() if c in panel.columns]
+    lp, specs = regression.labelled_panel(panel, feats, targets, horizons)
+    lp = lp.checkpoint(eager=True)
     path = model_path or scratch_path(spark, "score-latest-model")
-    pipe.fit(train).write().overwrite().save(path)
-    model = PipelineModel.load(path)
-    latest = lp.agg(F.max("year").alias("year"))
-    rows = lp.join(F.broadcast(latest), "year", "left_semi").select("iso3", "year", array_to_vector("x").alias("raw"))
-    return model.transform(rows).select(
-        "iso3", "year", F.lit(target).alias("target"), F.lit(horizon).alias("horizon"),
-        F.col("prediction"), F.lit(path).alias("model_path"),
-    )
+    save_scaled_ridge(lp, specs, feats, path)
+    latest = lp.join(F.broadcast(lp.agg(F.max("year").alias("year"))), "year", "left_semi").select("iso3", "year", "x")
+    return apply_scaled_ridge(latest, spark.read.parquet(path)).withColumn("model_path", F.lit(path))
+
+
+def save_scaled_ridge(lp: DataFrame, specs: list[tuple[str, int]], feats: Sequence[str], path: str) -> None:
+    """Write one row per target and horizon: the features' names, means and spreads, and the ridge fit on them."""
+    spark, p = lp.sparkSession, len(feats)
+    mean, spread = regression.feature_moments(lp, p)
+    listed = lambda values: F.array(*[F.lit(float(v)) for v in values])
+    scaled = lp.withColumn("x", F.zip_with(F.zip_with("x", listed(mean), lambda a, b: a - b), listed(spread), lambda a, b: a / b))
+    whole = spark.createDataFrame([(t, h, 1, EARLIER) for t, h in specs], "target string, horizon int, fold int, train_end_year int")
+    fitted = regression.exact_fold_coefficients(scaled, specs, p, whole, ["ridge_regression"])["ridge_regression"]
+    names = F.array(*map(F.lit, feats))
+    fitted.drop("fold").select("*", names.alias("features"), listed(mean).alias("mean"), listed(spread).alias("spread")).coalesce(1).write.parquet(path)
+
+
+def apply_scaled_ridge(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """(iso3, year, target, horizon, prediction) of a saved model, which has one row per target and horizon."""
+    scaled = F.zip_with(F.zip_with("x", "mean", lambda a, b: a - b), "spread", lambda a, b: a / b)
+    total = F.aggregate(F.zip_with(scaled, "coef", lambda a, b: a * b), F.col("intercept"), lambda total, v: total + v)
+    pairs = [F.struct(F.lit(r["target"]).alias("target"), F.lit(r["horizon"]).alias("horizon")) for r in model.select("target", "horizon").collect()]
+    return rows.select("*", F.inline(F.array(*pairs))).join(F.broadcast(model), ["target", "horizon"]).select("iso3", "year", "target", "horizon", total.alias("prediction"))
 
 
 def _oof_predictions(spark, lp, specs, p, folds, groups: int = 3) -> DataFrame:

@@ -7,7 +7,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast.catalog import HORIZONS
 from panelcast.operators import backtest, whatif

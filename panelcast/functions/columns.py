@@ -22,11 +22,6 @@ def latest_ordering(time_col: str | Column, value_col: str | Column) -> Column:
     return F.struct(t.alias("t"), v.isNotNull().alias("nn"), v.alias("v"))
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (ANSI-safe)."""
-    return F.try_divide(num, den)
-
-
 def pct_change(new: Column, base: Column, absolute_base: bool = False) -> Column:
     """100 * (new - base) / base (or / abs(base)); NULL on a zero or NULL base."""
     den = F.abs(base) if absolute_base else base

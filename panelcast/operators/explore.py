@@ -15,11 +15,6 @@ from panelcast.functions.metrics import is_constant
 from panelcast.operators.stats import exact_quantile
 
 
-def to_long(panel: DataFrame, measures: Sequence[str], name: str = "indicator", value: str = "value") -> DataFrame:
-    """Unpivot measure columns to (iso3, year, indicator, value)."""
-    return panel.unpivot(["iso3", "year"], list(measures), name, value)
-
-
 def long_panel_features(panel: DataFrame, indicators: Sequence[str], kind: str) -> DataFrame:
     """Per-indicator window features on the wide panel, returned long.
 

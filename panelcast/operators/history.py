@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.columns import nan_to_null
+from panelcast.catalog import HORIZONS, INDICATORS, TARGETS
+from panelcast.functions.columns import latest_ordering, nan_to_null
+from panelcast.functions.metrics import rmse
 from panelcast.operators.observations import clean_observations, usable_observations
+from panelcast.operators.panel import area_window, filled
 
 
 def observation_history(obs: DataFrame) -> DataFrame:
@@ -51,3 +57,75 @@ def forecast_verification(forecasts: DataFrame, obs: DataFrame) -> DataFrame:
     )
     skill = F.lit(1.0) - F.try_divide(F.col("rmse"), F.col("naive_rmse"))
     return scored.select("target", "horizon", "model", "forecasts", "verified", "rmse", "naive_rmse", skill.alias("skill"), "coverage")
+
+
+def refresh_changes(obs: DataFrame, since: datetime, indicators: Sequence[str] = INDICATORS) -> DataFrame:
+    """Cells of the gap-filled panel that deliveries from ``since`` on changed: (indicator, iso3, year, change, before, after).
+
+    ``change`` is new_row where the panel had no such row before, delivered
+    where the cell's own observation changed, and filled where the value comes
+    from another year.  Both panels are built in one pass over the deliveries.
+    """
+    order = latest_ordering("loaded_at", "value")
+    early = F.col("loaded_at") < F.lit(since).cast("timestamp_ntz")
+    winners = usable_observations(obs).groupBy("indicator", "iso3", "year").agg(
+        F.max_by("value", order).alias("new"), F.max_by("value", F.when(early, order)).alias("old"), F.max(early).alias("was_there")
+    )
+    pick = lambda name, value: F.max(F.when(F.col("indicator") == name, F.col(value)))
+    panel = winners.groupBy("iso3", "year").agg(
+        F.max("was_there").alias("was_there"), *[pick(m, v).alias(f"{v}_{i}") for i, m in enumerate(indicators) for v in ("new", "old")]
+    )
+    w = area_window()
+    # A row that is new holds no old values, so that it does not disturb the old panel's filling.
+    cells = [
+        F.struct(
+            F.lit(m).alias("indicator"), F.when(F.col("was_there"), filled(f"old_{i}", w)).alias("before"), filled(f"new_{i}", w).alias("after"),
+            F.col(f"new_{i}").eqNullSafe(F.col(f"old_{i}")).alias("same"),
+        )
+        for i, m in enumerate(indicators)
+    ]
+    rows = panel.select("iso3", "year", "was_there", F.array(*cells).alias("cells")).select("iso3", "year", "was_there", F.inline("cells"))
+    change = F.when(~F.col("was_there"), "new_row").when(~F.col("same"), "delivered").otherwise("filled")
+    return rows.where(~F.col("was_there") | ~F.col("before").eqNullSafe(F.col("after"))).select(
+        "indicator", "iso3", "year", change.alias("change"), "before", "after"
+    )
+
+
+def _simple_forecasts(series: DataFrame, name: str, horizons: Sequence[int]) -> DataFrame:
+    """(target, iso3, cutoff_year, horizon, method, ``name``) from the series known at each cutoff."""
+    by_year = F.sort_array(F.collect_list(F.struct("year", "value")), asc=False)
+    known = series.groupBy("target", "iso3", "cutoff_year").agg(by_year.alias("s")).withColumn("n", F.size("s"))
+    last, first = F.col("s")[0], F.element_at("s", -1)
+    recent = F.aggregate(F.slice("s", 1, 5), F.lit(0.0), lambda total, r: total + r["value"]) / 5
+    forecasts = []
+    for h in horizons:
+        ahead = F.col("cutoff_year") + h - last["year"]
+        drift = last["value"] + ahead * (last["value"] - first["value"]) / F.greatest(F.lit(1), F.col("n") - 1)
+        values = {"naive": last["value"], "drift": drift, "moving_average": F.when(F.col("n") >= 5, recent).otherwise(last["value"])}
+        forecasts += [F.struct(F.lit(h).alias("horizon"), F.lit(m).alias("method"), v.alias(name)) for m, v in values.items()]
+    return known.select("target", "iso3", "cutoff_year", F.inline(F.array(*forecasts)))
+
+
+def realtime_backtest(
+    obs: DataFrame, first_cutoff: int = 2000, last_cutoff: int = 2024, targets: Sequence[str] = TARGETS, horizons: Sequence[int] = HORIZONS,
+) -> DataFrame:
+    """Error of simple forecasts from what was delivered before each cutoff year, and from what is known today.
+
+    Both use the values of years before the cutoff; only areas that have both
+    series and an outcome count.  Returns (target, horizon, cutoff_year, method,
+    areas, rmse, hindsight_rmse).
+    """
+    history = observation_history(obs.where(F.col("indicator").isin(*targets))).where("value IS NOT NULL").withColumnRenamed("indicator", "target")
+    span = lambda begin, end: F.when(begin <= end, F.sequence(begin, end))
+    begin, end = F.greatest(F.lit(first_cutoff), F.col("year") + 1), F.lit(last_cutoff)
+    valid = span(F.greatest(begin, F.year("valid_from") + 1), F.least(end, F.coalesce(F.year("valid_to"), end)))
+    known = history.select("target", "iso3", "year", "value", F.explode(valid).alias("cutoff_year"))
+    current = history.where("valid_to IS NULL")
+    hindsight = current.select("target", "iso3", "year", "value", F.explode(span(begin, end)).alias("cutoff_year"))
+    key = ["target", "iso3", "cutoff_year", "horizon", "method"]
+    both = _simple_forecasts(known, "then", horizons).join(_simple_forecasts(hindsight, "today", horizons), key)
+    outcome = current.select("target", "iso3", F.col("year").alias("due"), F.col("value").alias("outcome"))
+    scored = both.withColumn("due", F.col("cutoff_year") + F.col("horizon")).join(outcome, ["target", "iso3", "due"])
+    return scored.groupBy("target", "horizon", "cutoff_year", "method").agg(
+        F.count(F.lit(1)).alias("areas"), rmse("outcome", "then").alias("rmse"), rmse("outcome", "today").alias("hindsight_rmse")
+    )

@@ -83,42 +83,6 @@ def rolling_mean(c: str, w, n: int, min_count: int | None = None) -> Column:
     return F.when(F.count(F.col(c)).over(frame) >= need, F.avg(F.col(c)).over(frame))
 
 
-def fill_forward_backward(
-    panel: DataFrame, measures: Sequence[str], entity: str = "iso3", period: str = "year"
-) -> DataFrame:
-    w = area_window(entity, period)
-    others = [c for c in panel.columns if c not in measures]
-    return panel.select(*others, *[filled(m, w).alias(m) for m in measures])
-
-
-def add_lag_features(
-    panel: DataFrame,
-    measures: Sequence[str],
-    lags: Sequence[int] = LAGS,
-    entity: str = "iso3",
-    period: str = "year",
-) -> DataFrame:
-    """``<m>_lag<L>``: the value L panel rows earlier in the same area."""
-    w = area_window(entity, period)
-    return panel.select(
-        "*", *[F.lag(F.col(m), lag).over(w).alias(f"{m}_lag{lag}") for m in measures for lag in lags]
-    )
-
-
-def add_rolling_means(
-    panel: DataFrame,
-    measures: Sequence[str],
-    windows: Sequence[int] = ROLL_WINDOWS,
-    entity: str = "iso3",
-    period: str = "year",
-) -> DataFrame:
-    """``<m>_rollmean<n>``: trailing n-row mean needing max(2, n // 2) values."""
-    w = area_window(entity, period)
-    return panel.select(
-        "*", *[rolling_mean(m, w, n).alias(f"{m}_rollmean{n}") for m in measures for n in windows]
-    )
-
-
 def feature_columns(measures: Sequence[str] = BASE_MEASURES) -> list[str]:
     """Names of the engineered columns, in the order the feature panel emits them."""
     lag_cols = [f"{m}_lag{lag}" for m in measures for lag in LAGS]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.catalog import TARGETS
 from panelcast.operators import backtest
+from panelcast.operators.history import realtime_backtest
 from panelcast.operators.observations import assemble_panel
 from panelcast.plans import inputs
 from panelcast.session import checkpoint_root
@@ -43,3 +44,8 @@ def leakage_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     panel = inputs.feature_panel(spark, data_dir).select("iso3", "year", *TARGETS).checkpoint(eager=True)
     return backtest.leakage_audit(panel, inputs.clean_obs(spark, data_dir))
+
+
+def realtime_backtest_job(spark: SparkSession, data_dir: str, first_cutoff: int = 2000, last_cutoff: int = 2024) -> DataFrame:
+    """How well simple forecasts would have done with the data known then, and with today's."""
+    return realtime_backtest(inputs.observations(spark, data_dir), first_cutoff, last_cutoff)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.catalog import INDICATORS
 from panelcast.operators import explore
-from panelcast.operators.history import observation_history
+from panelcast.operators.history import observation_history, refresh_changes
 from panelcast.operators.observations import usable_observations
 from panelcast.operators.panel import enrich_panel
 from panelcast.plans import inputs
@@ -193,3 +194,8 @@ def modelling_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every observation with the time during which it was valid."""
     return observation_history(inputs.observations(spark, data_dir))
+
+
+def refresh_changes_job(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """Cells of the gap-filled panel that deliveries from ``since`` on changed."""
+    return refresh_changes(inputs.observations(spark, data_dir), since)

@@ -10,7 +10,7 @@ import pytest
 
 from panelcast.catalog import HORIZONS
 from panelcast.operators import backtest, whatif
-from panelcast.operators.history import forecast_verification, observation_history
+from panelcast.operators.history import forecast_verification, observation_history, realtime_backtest
 from panelcast.operators.observations import clean_observations
 from panelcast.session import scratch_path
 from panelcast.sources.files import write_csv
@@ -118,3 +118,21 @@ def test_side_files_are_read_by_their_header(spark, caplog):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
     assert "keyless passed over: no column iso3" in caplog.text and "missing passed over: there is no such file" in caplog.text
     assert load_side_files(spark, folder, ["missing"]).count() == 0
+
+
+def test_side_table_checks_are_written_before_the_run_fails(spark, small_dir):
+    from panelcast.operators.quality import ContractViolation
+    from panelcast.plans.ingest_jobs import external_table_checks_job
+
+    path = scratch_path(spark, "checks")
+    with pytest.raises(ContractViolation):
+        external_table_checks_job(spark, small_dir, path, fail_on_violation=True)
+    assert spark.read.options(header=True).csv(path).where("passed = 'false'").count() > 0
+
+
+def test_real_time_forecasts_use_only_what_was_delivered(spark):
+    early, late = dt.datetime(2009, 6, 1), dt.datetime(2020, 1, 1)
+    rows = [("gdp_per_capita", "A", "AAA", y, 10.0, early) for y in range(2003, 2009)] + [("gdp_per_capita", "A", "AAA", 2008, 14.0, late), ("gdp_per_capita", "A", "AAA", 2015, 16.0, late)]
+    found = realtime_backtest(spark.createDataFrame(rows, OBS), 2005, 2012).collect()
+    got = {r["method"]: (r["horizon"], r["cutoff_year"], r["areas"], r["rmse"], r["hindsight_rmse"]) for r in found}
+    assert got == {"naive": (5, 2010, 1, 6.0, 2.0), "drift": (5, 2010, 1, 6.0, pytest.approx(3.6)), "moving_average": (5, 2010, 1, 6.0, pytest.approx(5.2))}

@@ -214,8 +214,8 @@ def main_text(html: str | None) -> str:
     return "\n".join(_blocks(tree.root, skip))
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """``pages`` plus the column ``main_text``; null and empty pages give an empty text."""
+def extract_main_text(pages: DataFrame, html_col: str = "html", into: str = "main_text") -> DataFrame:
+    """``pages`` plus the column ``into``, in place of one of that name; null and empty pages give an empty text."""
     ship_package(pages.sparkSession)
 
     @F.pandas_udf("string")
@@ -223,4 +223,4 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
         for part in parts:
             yield part.map(main_text)
 
-    return pages.withColumn("main_text", extract(F.col(html_col)))
+    return pages.withColumn(into, extract(F.col(html_col)))

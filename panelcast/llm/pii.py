@@ -180,9 +180,8 @@ def all_spans(text: str, weights: np.ndarray) -> tuple[list[tuple[str, int, int]
     return base, sorted((MORE_KINDS[f[0]], f[1], f[2]) for f, ok in zip(found, accept) if ok)
 
 
-
-def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` plus a struct ``personal``: ``base`` and ``more`` spans, and the ``masked`` text.
+def find_personal_data(docs: DataFrame, text_col: str = "text", into: str = "personal") -> DataFrame:
+    """``docs`` plus a struct ``into``, in place of a column of that name: ``base`` and ``more`` spans, and the ``masked`` text.
 
     Spans are (kind, start, end) in code points, end exclusive, by kind, then
     start.  In the masked text each span is its kind in angle brackets.  Null
@@ -201,7 +200,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 rows.append((_structs(base), _structs(more), mask(text, base + more) if text else text))
             yield pd.DataFrame(rows, columns=["base", "more", "masked"])
 
-    return docs.withColumn("personal", find(F.col(text_col)))
+    return docs.withColumn(into, find(F.col(text_col)))
 
 
 def _structs(spans: list[tuple[str, int, int]]) -> list[dict]:

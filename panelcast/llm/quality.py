@@ -98,13 +98,14 @@ def _verdicts(texts: list[bytes]) -> pd.DataFrame:
     return out
 
 
-def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` plus a struct column ``quality`` with the counts and verdicts.
+def judge_quality(docs: DataFrame, text_col: str = "text", into: str = "quality") -> DataFrame:
+    """``docs`` plus a struct column ``into`` with the counts and verdicts; it replaces a column of that name.
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words in 5-word
     windows that occur twice or more.  ``kept``: not failed, and no share of
     characters in repeated n-grams or repeated lines above its limit.  Null and
-    empty texts have no words and fail.  Other columns pass through unchanged.
+    empty texts have no words and fail.  Repeated rows are judged alike, an empty
+    table gives an empty one, and other columns pass through unchanged.
     """
     ship_package(docs.sparkSession)
     kinds = "struct<" + ",".join(f"{c}:long" for c in _COLUMNS) + ",ngram_share:double,line_share:double,base_failed:boolean,kept:boolean>"
@@ -115,4 +116,4 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
             batch = pa.RecordBatch.from_arrays([pa.array(part, pa.binary())], ["text"])
             yield pd.concat([_verdicts(as_bytes(piece.column(0))) for piece in groups([batch], "text")] or [_verdicts([])])
 
-    return docs.withColumn("quality", judge(F.col(text_col).cast("binary")))
+    return docs.withColumn(into, judge(F.col(text_col).cast("binary")))

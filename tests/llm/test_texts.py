@@ -207,3 +207,12 @@ def test_pipeline_keeps_clean_documents(spark, data_root, odd_docs):
     assert {r["doc_id"] for r in docs.collect()} == {*range(10, 20), 1, 3, 4, 5, 22, 24}
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert {r["doc_id"] for r in mixed.collect()} <= {r["doc_id"] for r in docs.collect()}
+
+
+def test_stages_keep_columns_whose_names_they_use_themselves(spark):
+    rows = [(i, prose(300 + i, 40), "mine", "too", 1) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality string, personal string, n_chars long")
+    for stage in (corpus_pipeline.keep_quality, corpus_pipeline.mask_personal_data):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {(r["doc_id"], r["quality"], r["personal"]) for r in kept.collect()} == {(i, "mine", "too") for i in range(3)}

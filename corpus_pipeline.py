@@ -14,13 +14,14 @@ from panelcast.llm.mixing import write_out_mix
 from panelcast.llm.pii import find_personal_data
 from panelcast.llm.quality import judge_quality
 from panelcast.llm.simhash import drop_near_duplicates
-from panelcast.llm.storage import stored
+from panelcast.llm.storage import free_name, stored
 from panelcast.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are too short or repeat themselves."""
-    return judge_quality(docs).where("quality.kept").drop("quality")
+    """Drop documents that are too short or repeat themselves; null and empty texts go."""
+    verdict = free_name(docs, "quality")
+    return judge_quality(docs, into=verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +35,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind, and count the characters anew."""
-    masked = find_personal_data(docs).withColumn("text", F.col("personal.masked"))
+    """Replace personal data in the texts by its kind, and count the characters anew; null texts stay null."""
+    found = free_name(docs, "personal")
+    masked = find_personal_data(docs, into=found).withColumn("text", F.col(found)["masked"])
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

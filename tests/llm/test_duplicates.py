@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.components import connected_components
 from panelcast.llm.simhash import drop_near_duplicates, near_duplicates, near_links, tile_links
 from panelcast.llm.substring_dedup import remove_repeated_passages
 from panelcast.llm.words import Words, rolling
+from panelcast.operators.components import connected_components
 from tests.llm import reference
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -31,12 +32,17 @@ FURNITURE_TAGS = frozenset(
     "head script style noscript template iframe object svg nav footer aside form button select textarea dialog menu".split()
 )
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu menubar".split())
-#: Parts of class and id names that mark page furniture.
+#: Class and id names that mark page furniture, alone or as the last part of a longer name.
 FURNITURE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement sponsor sponsored promo promotion sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs cookie cookies consent gdpr notice notices banner popup modal overlay newsletter subscribe signup share sharing social "
     "related recommended comment comments disqus respond footer masthead topbar pagination pager widget toolbar".split()
 )
+#: Parts that may follow such a name, as in "cookie-bar"; "ad-free" and "share-price" name no furniture.
+BOX_NAMES = frozenset(
+    "area bar block body bottom box button buttons center column container content desktop form frame group holder icons image inner item items left "
+    "link links list main mobile outer panel posts right row section slot text title top unit wrap wrapper zone".split()
+)
 #: A "header" in a class or id is the page's, unless it is named together with one of these.
 TEXT_NAMES = frozenset("article post entry story content section".split())
 #: Class names such as "has-sidebar" speak of the surroundings, not of the element.
@@ -63,10 +69,19 @@ class Node:
     total: float = 0.0
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a class or id name is that of page furniture."""
+    parts = [p for p in re.split(r"[^a-z0-9]+", name) if p]
+    while len(parts) > 1 and parts[-1] not in FURNITURE_NAMES and (parts[-1] in BOX_NAMES or parts[-1].isdigit()):
+        parts.pop()
+    return bool(parts) and parts[-1] in FURNITURE_NAMES
+
+
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html")
+        self.open = Counter()
 
     # As in browsers, a tag or comment that never ends takes the rest of the page,
     # and a marked section ends at the next ">".
@@ -94,6 +109,7 @@ class _Tree(HTMLParser):
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_endtag(self, tag):
         if tag not in VOID:
@@ -103,13 +119,17 @@ class _Tree(HTMLParser):
         self.at.parts.append(data)
 
     def _close(self, tags, barrier):
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent and node.tag not in tags:
             if node.tag in barrier:
                 return
             node = node.parent
         if node.parent:
-            self.at = node.parent
+            while self.at is not node.parent:
+                self.open[self.at.tag] -= 1
+                self.at = self.at.parent
 
     def _is_furniture(self, tag, attrs):
         if tag in FURNITURE_TAGS:
@@ -125,7 +145,7 @@ class _Tree(HTMLParser):
                 node = node.parent
             if not node:
                 return True
-        return "hidden" in values or values.get("role") in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(names)
+        return "hidden" in values or values.get("role") in FURNITURE_ROLES or any(map(names_furniture, named.split()))
 
 
 def _nodes(root: Node) -> list[Node]:

@@ -11,6 +11,7 @@ and the resulting probabilities train a span classifier on the span's shape.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -76,6 +77,23 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+class Covered:
+    """Spans that may overlap, searched by position."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.begins, self.ends = [], []
+        for a, b in sorted(spans):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.begins.append(a)
+                self.ends.append(b)
+
+    def touches(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.begins) and self.begins[at] < end
+
+
 def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int, tuple[int, ...], tuple[int, ...]]]:
     """(kind, start, end, votes, shape) of further spans that touch no pattern span.
 
@@ -85,11 +103,12 @@ def _candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[
     phones = [m.span() for m in _LOCAL_PHONE.finditer(text)]
     short = [m.span(1) for m in _SHORT.finditer(text)]
     found = [(0, *p) for p in phones] + [(1, *m.span()) for m in _TOKEN.finditer(text)]
-    found += [(1, a, b) for a, b in short if not any(c < b and a < d for c, d in phones)]
+    local, pattern = Covered(phones), Covered((a, b) for _, a, b in taken)
+    found += [(1, a, b) for a, b in short if not local.touches(a, b)]
     for kind, start, end in found:
         span = text[start:end]
         digits = sum(map(span.count, "0123456789"))
-        if any(a < end and start < b for _, a, b in taken):
+        if pattern.touches(start, end):
             continue
         before = text[max(0, start - 24) : start]
         upper, lower = any(c.isupper() for c in span), any(c.islower() for c in span)

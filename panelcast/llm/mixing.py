@@ -22,6 +22,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MAX_COPIES = 2
 BUCKET_ROWS = 1000
+#: The source table goes to every task while its names and numbers take no more than this.
+BROADCAST_BYTES = 16 << 20
 TOLERANCE = 1e-6
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -128,7 +130,11 @@ def mix_sources(
     targets = stored(source_targets(sizes, weights, total_share, max_copies), "targets")
     tilts = solve_rates(sizes, targets, max_copies)
     about = sizes.groupBy("source_key").agg(F.count(F.lit(1)).alias("rows"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean"))
-    rated = sizes.join(targets.join(about, "source_key").join(tilts, "source_key", "left"), "source_key").withColumn(
+    sources = targets.join(about, "source_key").join(tilts, "source_key", "left")
+    if (targets.agg(F.sum(F.octet_length("source_key") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
+        # One source may hold a third of all documents, which a shuffle would send to one task.
+        sources = F.broadcast(sources)
+    rated = sizes.join(sources, "source_key").withColumn(
         "rate", F.when(F.col("size") > 0, document_rate(F.col("size"), F.col("mean"), F.col("tilt"), max_copies)).otherwise(1.0)
     )
     # Buckets of about BUCKET_ROWS documents: a large source is rounded in many tasks.

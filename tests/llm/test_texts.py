@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -12,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from panelcast.llm import mixing
 from panelcast.llm.decontaminate import benchmark_overlaps, build_seeds, drop_contaminated, find_overlaps
 from panelcast.llm.html_text import main_text
 from panelcast.llm.mixing import mix_sources, write_out_mix
-from panelcast.llm.pii import base_spans, find_personal_data, mask, reliabilities
+from panelcast.llm.pii import Covered, base_spans, find_personal_data, mask, reliabilities
 from panelcast.llm.storage import stored
 from panelcast.llm.warc import read_archives, write_archives
 from panelcast.session import scratch_path
@@ -87,6 +89,16 @@ def test_announced_secrets_of_any_length_and_letters_only(spark):
     assert all(found[i] == text for i, text in rows if i >= 200)
 
 
+def test_touching_spans_are_found_by_position():
+    rng = random.Random(4)
+    for _ in range(200):
+        spans = [(a, a + rng.randint(1, 9)) for a in rng.choices(range(60), k=rng.randint(0, 8))]
+        covered = Covered(spans)
+        for start in range(70):
+            end = start + rng.randint(1, 5)
+            assert covered.touches(start, end) == any(a < end and start < b for a, b in spans)
+
+
 def test_masking_joins_overlapping_spans():
     assert mask("abcdefghij", [("ip", 1, 4), ("card", 3, 6), ("phone", 8, 9)]) == "a<IP>ghi<PHONE>j".replace("ghi", "gh")
 
@@ -145,6 +157,22 @@ def test_thin_text_of_an_article_stays_and_its_link_lists_go():
     assert main_text(html) == "\n".join(["Budget", prose(1, 300), prose(2, 300), "So it ends."])
 
 
+@pytest.mark.parametrize("name, kept", [
+    ("ad-free content", True), ("share-price", True), ("article_body", True), ("no-sidebar", True),
+    ("ad", False), ("site-footer", False), ("cookie-bar", False), ("x comment-list", False), ("ad-slot-3", False),
+])
+def test_class_names_count_as_a_whole(name, kept):
+    html = f"<article><h1>Budget</h1><p>{prose(1, 60)}</p><div class='{name}'><p>{prose(2, 60)}</p></div></article>"
+    assert main_text(html) == "\n".join(["Budget", prose(1, 60), *[prose(2, 60)] * kept])
+
+
+def test_stray_end_tags_do_not_slow_deep_pages():
+    deep = "<p>Start" + "<span>x</i></b>" * 20_000
+    begin = time.process_time()
+    assert main_text(f"<article>{deep}</article>") == "Start" + "x" * 20_000
+    assert time.process_time() - begin < 5
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<html></html>", "<script>x", "<nav>menu</nav>"])
 def test_pages_without_text(html):
     assert main_text(html) in ("", "<")
@@ -173,7 +201,9 @@ def test_archives_round_trip(spark):
     assert split == got
 
 
-def test_mix_meets_targets(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 24])
+def test_mix_meets_targets(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * int(rng.lognormvariate(4, 1))), rng.choice(["a", "a", "a", "b", None, "c"])) for i in range(3000)]
     rows += [(9000, None, "a"), (9001, "", None), (9002, "one two", "tiny")]

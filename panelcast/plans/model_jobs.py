@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,13 +15,16 @@ from panelcast.operators.explore import random_holdout
 from panelcast.session import checkpoint_root, scratch_path
 from panelcast.operators.panel import feature_columns
 from panelcast.plans import inputs
-from panelcast.plans.split_learners import learner_predictions, split_predictions
+from panelcast.plans.split_learners import KERNEL_FEATURES, learner_predictions, split_predictions
 
 OUT_COLUMNS = ("target", "horizon", "fold", "iso3", "year", "label", "prediction")
 SPLITS = "target string, horizon int, split int, train_end_year int, test_year int, test_end_year int"
 #: More than any year of a panel.
 EARLIER = 1_000_000
 BASE_LINEAR = ("linear_regression", "ridge_regression", "lasso_regression", "elastic_net_regression")
+FIRST_FIVE = (*BASE_LINEAR, "kernel_regression")
+#: Groups of years that the stack's inner fits leave out in turn.
+STACK_GROUPS = 3
 
 
 def fold_design(spark: SparkSession, data_dir: str):
@@ -125,28 +129,31 @@ def kernel_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.predict(ztest, coefs).select(*OUT_COLUMNS)
 
 
-def first_five_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions of the first five pooled regressors (four linear, one kernel), one design."""
-    lp, specs, feats, folds, test = fold_design(spark, data_dir)
-    p = len(feats)
-    coef_tables = regression.exact_fold_coefficients(lp, specs, p, folds, BASE_LINEAR)
+def five_predictions(
+    lp: DataFrame, specs: list[tuple[str, int]], p: int, rows: DataFrame, folds: DataFrame, groups: int | None = None,
+) -> DataFrame:
+    """``rows`` with the predictions of the first five pooled regressors (four linear, one kernel), one row per model.
+
+    ``rows`` (target, horizon, fold, iso3, year, label) are predicted by their
+    fold's fit.  With ``groups`` each row also names a ``group`` and is predicted
+    by the fit that left out that group of years.
+    """
+    key = ["target", "horizon", "fold", *(["group"] if groups else [])]
+    kernel = regression.random_fourier_features(lp, p, KERNEL_FEATURES).checkpoint(eager=True)
     parts = []
-    for model in BASE_LINEAR:
-        coefs = coef_tables[model]
-        parts.append(regression.predict(test, coefs).select(*OUT_COLUMNS).withColumn("model", F.lit(model)))
-    z = regression.random_fourier_features(lp, p).checkpoint(eager=True)
-    kcoefs = fitted_coefficients(spark, z, specs, 200, folds, "ridge_regression")
-    ztest = test.drop("x").join(z.select("iso3", "year", "x"), ["iso3", "year"])
-    parts.append(regression.predict(ztest, kcoefs).select(*OUT_COLUMNS).withColumn("model", F.lit("kernel_regression")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for design, width, models in ((lp, p, BASE_LINEAR), (kernel, KERNEL_FEATURES, ("ridge_regression",))):
+        tables = regression.exact_fold_coefficients(design, specs, width, folds, models, groups)
+        features = rows.join(design.select("iso3", "year", "x"), ["iso3", "year"])
+        for model, coefs in tables.items():
+            name = model if design is lp else "kernel_regression"
+            parts.append(regression.predict(features, coefs, key).select(*OUT_COLUMNS, F.lit(name).alias("model")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def voting_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean prediction of the first five pooled regressors per target, horizon and fold."""
-    preds = first_five_predictions(spark, data_dir)
+    lp, specs, feats, folds, test = fold_design(spark, data_dir)
+    preds = five_predictions(lp, specs, len(feats), test.drop("x"), folds)
     return preds.groupBy("target", "horizon", "fold", "iso3", "year").agg(
         F.first("label").alias("label"), F.avg("prediction").alias("prediction"),
         F.count(F.lit(1)).cast("int").alias("members"),
@@ -215,53 +222,33 @@ def apply_scaled_ridge(rows: DataFrame, model: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(*pairs))).join(F.broadcast(model), ["target", "horizon"]).select("iso3", "year", "target", "horizon", total.alias("prediction"))
 
 
-def _oof_predictions(spark, lp, specs, p, folds, groups: int = 3) -> DataFrame:
-    """Out-of-fold predictions on each fold's training rows for the linear bases.
+def stack_predictions(lp: DataFrame, specs: list[tuple[str, int]], p: int, folds: DataFrame, test: DataFrame, groups: int = STACK_GROUPS) -> DataFrame:
+    """Predictions for the ``test`` rows by a ridge regression on those of the first five pooled regressors.
 
-    Inner fit g of a fold leaves out the training years with year % groups == g
-    and predicts exactly those rows.
+    The ridge learns from the training rows, each predicted by fits that left
+    out its year: inner fit g of a fold leaves out the years with
+    year % groups == g.  The test rows are predicted by fits on all training years.
     """
+    spark = lp.sparkSession
+    # Bounded by targets x horizons x folds x groups.
     inner = folds.crossJoin(spark.range(groups).select(F.col("id").cast("int").alias("group")))
-    inner_coefs = regression.exact_fold_coefficients(lp, specs, p, inner, BASE_LINEAR, groups)
-    keys = _keys_from_labels(lp, specs)
-    f = folds.select(F.col("target").alias("ft"), F.col("horizon").alias("fh"), "fold", "train_end_year")
-    train = keys.join(F.broadcast(f), (F.col("target") == F.col("ft")) & (F.col("horizon") == F.col("fh"))
-                      & (F.col("year") <= F.col("train_end_year")))
-    train = train.select("target", "horizon", "fold", "iso3", "year", "label",
-                         F.pmod(F.col("year"), F.lit(groups)).cast("int").alias("group"))
-    train = train.join(lp.select("iso3", "year", "x"), ["iso3", "year"])
-    out = None
-    for model in BASE_LINEAR:
-        coefs = inner_coefs[model]
-        pred = regression.predict(train, coefs, key=("target", "horizon", "fold", "group")).select(
-            "target", "horizon", "fold", "iso3", "year", "label", F.col("prediction").alias(model))
-        out = pred if out is None else out.join(pred.drop("label"), ["target", "horizon", "fold", "iso3", "year"])
-    return out
+    train = _keys_from_labels(lp, specs).join(F.broadcast(folds.select("target", "horizon", "fold", "train_end_year")), ["target", "horizon"])
+    train = train.where("year <= train_end_year").drop("train_end_year").withColumn("group", F.pmod("year", F.lit(groups)).cast("int"))
 
+    def side_by_side(predictions: DataFrame) -> DataFrame:
+        wide = predictions.groupBy(*OUT_COLUMNS[:-1]).pivot("model", list(FIRST_FIVE)).agg(F.first("prediction"))
+        return wide.select(*OUT_COLUMNS[:-1], F.array(*FIRST_FIVE).alias("x"))
 
-def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ridge (penalty 1) on out-of-fold predictions of the pooled linear bases, per target, horizon and fold.
+    learned = side_by_side(five_predictions(lp, specs, p, train, inner, groups)).withColumnRenamed("label", "y")
+    moments = regression.moments_by_key(learned, ["target", "horizon", "fold"], len(FIRST_FIVE)).checkpoint(eager=True)
+    stacker = regression.fit_ridge(moments, len(FIRST_FIVE))
+    return regression.predict(side_by_side(five_predictions(lp, specs, p, test, folds)), stacker).select(*OUT_COLUMNS)
 
-    Base models are refitted on each fold's full training years for the test
-    rows; the stacker's weights come from out-of-fold predictions on the
-    training rows (three inner groups of years).
-    """
+
+def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge (penalty 1) on out-of-fold predictions of the first five pooled regressors, per target, horizon and fold."""
     lp, specs, feats, folds, test = fold_design(spark, data_dir)
-    p = len(feats)
-    oof = _oof_predictions(spark, lp, specs, p, folds).select(
-        "target", "horizon", "fold", F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"), F.col("label").alias("y"))
-    stack_mom = regression.moments_by_key(oof, ["target", "horizon", "fold"], len(BASE_LINEAR)).checkpoint(eager=True)
-    stacker = regression.fit_ridge(stack_mom, len(BASE_LINEAR))
-    coef_tables = regression.exact_fold_coefficients(lp, specs, p, folds, BASE_LINEAR)
-    base = None
-    for model in BASE_LINEAR:
-        coefs = coef_tables[model]
-        pred = regression.predict(test, coefs).select("target", "horizon", "fold", "iso3", "year", "label",
-                                                       F.col("prediction").alias(model))
-        base = pred if base is None else base.join(pred.drop("label"), ["target", "horizon", "fold", "iso3", "year"])
-    stacked = base.select("target", "horizon", "fold", "iso3", "year", "label",
-                          F.array(*[F.col(m) for m in BASE_LINEAR]).alias("x"))
-    return regression.predict(stacked, stacker).select(*OUT_COLUMNS)
+    return stack_predictions(lp, specs, len(feats), folds, test.drop("x"))
 
 
 def neural_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from panelcast.operators import fold_learners, regression
 from panelcast.operators.baselines_backtest import split_baselines
 from panelcast.operators.dense_net import dense_network, forward, gradients, new_layers
 from panelcast.operators.trees import BinnedRows, boosting, forest
+from panelcast.plans import model_jobs
 from panelcast.plans.full_backtest import split_metrics
 from panelcast.plans.split_learners import learner_predictions
 
@@ -144,3 +145,18 @@ def test_baselines_forecast_the_row_that_the_label_comes_from(spark):
     found = split_baselines(frame).collect()
     assert {(r["model"], r["iso3"], r["year"]) for r in found} == {(m, "AAA", y) for m in ("ets_baseline", "arima_baseline") for y in (2013, 2014)}
     assert all(r["prediction"] == pytest.approx(r["label"], abs=0.5) for r in found)
+
+
+def test_the_stack_learns_which_regressors_to_trust(spark):
+    # The label is a smooth curve of one feature, which straight lines miss and the kernel regressor finds.
+    rng = np.random.default_rng(9)
+    rows = [(f"A{a:03d}", 2000 + y, [float(v) for v in x], float(np.cos(2 * x[0]))) for a in range(100) for y in range(8) for x in [rng.normal(size=2)]]
+    lp = spark.createDataFrame(rows, "iso3 string, year int, x array<double>, _l0 double").checkpoint()
+    folds = spark.createDataFrame([("t", 5, 1, 2005, 2006), ("t", 5, 2, 2006, 2007)], "target string, horizon int, fold int, train_end_year int, test_year int")
+    test = lp.join(folds.select("target", "horizon", "fold", F.col("test_year").alias("year")), "year").withColumnRenamed("_l0", "label").drop("x")
+    alone = model_jobs.five_predictions(lp, [("t", 5)], 2, test, folds).toPandas()
+    stacked = model_jobs.stack_predictions(lp, [("t", 5)], 2, folds, test).toPandas()
+    error = lambda found: float(((found["prediction"] - found["label"]) ** 2).mean())
+    errors = {model: error(found) for model, found in alone.groupby("model")}
+    assert len(stacked) == 200 and set(errors) == set(model_jobs.FIRST_FIVE)
+    assert error(stacked) < 0.2 * errors["ridge_regression"] and error(stacked) < 1.2 * errors["kernel_regression"]

@@ -147,6 +147,22 @@ def test_baselines_forecast_the_row_that_the_label_comes_from(spark):
     assert all(r["prediction"] == pytest.approx(r["label"], abs=0.5) for r in found)
 
 
+def test_sorted_rows_and_histograms_find_the_same_cuts():
+    rng = np.random.default_rng(10)
+    for _ in range(20):
+        n, nodes = 60, int(rng.integers(1, 6))
+        rows = BinnedRows(rng.integers(0, 9, (n, 4)).astype("float64"), 8)
+        node = np.concatenate([np.arange(nodes), rng.integers(0, nodes, n - nodes)])
+        weight = rng.integers(1, 3, n).astype("float64")
+        y = weight * rng.normal(size=n)
+        sums, sizes = np.bincount(node, y), np.bincount(node, weight)
+        from_rows = rows._cuts_between_rows(rows.bin, node, y, weight, sums, sizes, 2)
+        from_ranges = rows._best_cuts(*rows._histograms(rows.bin, node, y, weight, nodes), sums, sizes, 2)
+        split = from_ranges[0] > 1e-9
+        for a, b in zip(from_rows, from_ranges):
+            assert a[split] == pytest.approx(b[split])
+
+
 def test_the_stack_learns_which_regressors_to_trust(spark):
     # The label is a smooth curve of one feature, which straight lines miss and the kernel regressor finds.
     rng = np.random.default_rng(9)

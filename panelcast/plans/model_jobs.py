@@ -146,7 +146,7 @@ def five_predictions(
         features = rows.join(design.select("iso3", "year", "x"), ["iso3", "year"])
         for model, coefs in tables.items():
             name = model if design is lp else "kernel_regression"
-            parts.append(regression.predict(features, coefs, key).select(*OUT_COLUMNS, F.lit(name).alias("model")))
+            parts.append(regression.predict(features, coefs, key).select(*OUT_COLUMNS, *key[3:], F.lit(name).alias("model")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -227,22 +227,21 @@ def stack_predictions(lp: DataFrame, specs: list[tuple[str, int]], p: int, folds
 
     The ridge learns from the training rows, each predicted by fits that left
     out its year: inner fit g of a fold leaves out the years with
-    year % groups == g.  The test rows are predicted by fits on all training years.
+    year % groups == g.  The test rows are predicted by fits on all training
+    years, which count as group -1, so that one pass serves both.
     """
     spark = lp.sparkSession
     # Bounded by targets x horizons x folds x groups.
-    inner = folds.crossJoin(spark.range(groups).select(F.col("id").cast("int").alias("group")))
+    inner = folds.crossJoin(spark.range(-1, groups).select(F.col("id").cast("int").alias("group")))
     train = _keys_from_labels(lp, specs).join(F.broadcast(folds.select("target", "horizon", "fold", "train_end_year")), ["target", "horizon"])
     train = train.where("year <= train_end_year").drop("train_end_year").withColumn("group", F.pmod("year", F.lit(groups)).cast("int"))
 
-    def side_by_side(predictions: DataFrame) -> DataFrame:
-        wide = predictions.groupBy(*OUT_COLUMNS[:-1]).pivot("model", list(FIRST_FIVE)).agg(F.first("prediction"))
-        return wide.select(*OUT_COLUMNS[:-1], F.array(*FIRST_FIVE).alias("x"))
-
-    learned = side_by_side(five_predictions(lp, specs, p, train, inner, groups)).withColumnRenamed("label", "y")
-    moments = regression.moments_by_key(learned, ["target", "horizon", "fold"], len(FIRST_FIVE)).checkpoint(eager=True)
-    stacker = regression.fit_ridge(moments, len(FIRST_FIVE))
-    return regression.predict(side_by_side(five_predictions(lp, specs, p, test, folds)), stacker).select(*OUT_COLUMNS)
+    rows = train.unionByName(test.select(*OUT_COLUMNS[:-1], F.lit(-1).alias("group")))
+    wide = five_predictions(lp, specs, p, rows, inner, groups).groupBy(*OUT_COLUMNS[:-1], "group").pivot("model", list(FIRST_FIVE)).agg(F.first("prediction"))
+    bases = wide.select(*OUT_COLUMNS[:-1], "group", F.array(*FIRST_FIVE).alias("x")).checkpoint(eager=True)
+    moments = regression.moments_by_key(bases.where("group >= 0").withColumnRenamed("label", "y"), ["target", "horizon", "fold"], len(FIRST_FIVE))
+    stacker = regression.fit_ridge(moments.checkpoint(eager=True), len(FIRST_FIVE))
+    return regression.predict(bases.where("group = -1"), stacker).select(*OUT_COLUMNS)
 
 
 def stacked_ensemble_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from panelcast.catalog import SIDE_TABLES
-from panelcast.operators import cluster
+from panelcast.operators import cluster, series_models
 from panelcast.plans import cluster_jobs
 from panelcast.sources.tables import SCHEMAS
 
@@ -46,3 +46,23 @@ def test_clustering_reads_stored_points(spark, few_areas):
 def test_segments_come_from_stored_profiles(spark, few_areas):
     segments = cluster_jobs.segment_entities_job(spark, few_areas)
     assert "Window" not in plan(segments) and {r["cluster"] for r in segments.collect()} == {0, 1}
+
+
+SERIES = [("a", f"A{i}", 2000 + t, float((i * t) % 7) if t % 5 else None) for i in range(40) for t in range(i)]
+
+
+@pytest.mark.parametrize("forecast", [series_models.ets_forecast, series_models.arima_forecast, series_models.seasonal_arima_forecast])
+def test_series_spread_over_all_tasks(spark, forecast):
+    obs = spark.createDataFrame(SERIES, "indicator string, iso3 string, year int, value double")
+    found = forecast(obs, 3)
+    assert found.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+    rows = {(r["iso3"], r["step"]): r["forecast"] for r in found.collect()}
+    assert len(rows) == 39 * 3 and rows["A1", 1] is None and rows["A2", 3] == 2.0
+
+
+def test_series_are_smoothed_together_as_alone():
+    y = np.random.default_rng(7).normal(size=(40, 12)).cumsum(axis=1)
+    for n in (2, 6, 12):
+        together, method = series_models.ets_fits(y[:, :n], 5)
+        alone = [series_models.ets_fit(row, 5) for row in y[:, :n]]
+        assert (together == [f for f, _ in alone]).all() and {m for _, m in alone} == {method}

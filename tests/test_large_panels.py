@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from panelcast.catalog import SIDE_TABLES
-from panelcast.operators import cluster, series_models
+from panelcast.operators import baselines_backtest, cluster, series_models
 from panelcast.plans import cluster_jobs
 from panelcast.sources.tables import SCHEMAS
 
@@ -66,3 +66,13 @@ def test_series_are_smoothed_together_as_alone():
         together, method = series_models.ets_fits(y[:, :n], 5)
         alone = [series_models.ets_fit(row, 5) for row in y[:, :n]]
         assert (together == [f for f, _ in alone]).all() and {m for _, m in alone} == {method}
+
+
+def test_baselines_forecast_from_the_values_up_to_the_origin(spark):
+    obs = spark.createDataFrame(SERIES, "indicator string, iso3 string, year int, value double")
+    origins = spark.createDataFrame([("a", "A20", 2009), ("a", "A20", 2000), ("a", "A9", 2003)], "target string, iso3 string, origin int")
+    found = {(r["iso3"], r["origin"], r["model"]): r["forecast"] for r in baselines_backtest.origin_forecasts(obs, origins, 4).collect()}
+    y = np.array([v for _, a, t, v in SERIES if a == "A20" and t <= 2009 and v is not None])
+    assert set(found) == {(a, o, m) for a, o in (("A20", 2009), ("A9", 2003)) for m in ("ets_baseline", "arima_baseline")}
+    assert found["A20", 2009, "ets_baseline"] == series_models.ets_fit(y, 4)[0].tolist()
+    assert found["A20", 2009, "arima_baseline"] == series_models.arima_fit(y, 4)[0].tolist()

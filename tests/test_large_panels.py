@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from panelcast.catalog import SIDE_TABLES
-from panelcast.operators import baselines_backtest, cluster, series_models
-from panelcast.plans import cluster_jobs
+from panelcast.operators import baselines_backtest, cluster, regression, series_models
+from panelcast.plans import cluster_jobs, model_jobs
 from panelcast.sources.tables import SCHEMAS
 
 
@@ -76,3 +76,26 @@ def test_baselines_forecast_from_the_values_up_to_the_origin(spark):
     assert set(found) == {(a, o, m) for a, o in (("A20", 2009), ("A9", 2003)) for m in ("ets_baseline", "arima_baseline")}
     assert found["A20", 2009, "ets_baseline"] == series_models.ets_fit(y, 4)[0].tolist()
     assert found["A20", 2009, "arima_baseline"] == series_models.arima_fit(y, 4)[0].tolist()
+
+
+def test_test_rows_stay_where_their_features_are(spark):
+    rows = [(f"A{i}", 2000 + t, [float(i), float(t)], float(i + t) if i else None) for i in range(3) for t in range(5)]
+    lp = spark.createDataFrame(rows, "iso3 string, year int, x array<double>, _l0 double")
+    folds = spark.createDataFrame([("t", 5, 1, 2001, 2002), ("t", 5, 2, 2002, 2003)], "target string, horizon int, fold int, train_end_year int, test_year int")
+    found = regression.fold_test_rows(lp, [("t", 5)], folds)
+    assert "hashpartitioning" not in plan(found)
+    assert sorted((r["fold"], r["iso3"], r["year"], r["label"], *r["x"]) for r in found.collect()) == [
+        (f, f"A{i}", 2001 + f, float(i + f + 1), float(i), float(f + 1)) for f in (1, 2) for i in (1, 2)
+    ]
+
+
+def test_ensemble_members_predict_the_test_rows_in_place(spark):
+    x = np.random.default_rng(8).normal(size=(40, 5, 2))
+    rows = [(f"A{i}", 2000 + t, x[i, t].tolist(), float(x[i, t].sum() + i % 3)) for i in range(40) for t in range(5)]
+    lp = spark.createDataFrame(rows, "iso3 string, year int, x array<double>, _l0 double")
+    folds = spark.createDataFrame([("t", 5, 1, 2002, 2003)], "target string, horizon int, fold int, train_end_year int, test_year int")
+    joined = regression.fold_test_rows(lp, [("t", 5)], folds).drop("x")
+    found = [
+        {(r["model"], r["iso3"]): r["prediction"] for r in model_jobs.five_predictions(lp, [("t", 5)], 2, rows, folds).collect()} for rows in (None, joined)
+    ]
+    assert len(found[0]) == 5 * 40 and found[0] == pytest.approx(found[1])

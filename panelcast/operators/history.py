@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.catalog import HORIZONS, INDICATORS, TARGETS
@@ -91,19 +91,13 @@ def refresh_changes(obs: DataFrame, since: datetime, indicators: Sequence[str] =
     )
 
 
-def _simple_forecasts(series: DataFrame, name: str, horizons: Sequence[int]) -> DataFrame:
-    """(target, iso3, cutoff_year, horizon, method, ``name``) from the series known at each cutoff."""
-    by_year = F.sort_array(F.collect_list(F.struct("year", "value")), asc=False)
-    known = series.groupBy("target", "iso3", "cutoff_year").agg(by_year.alias("s")).withColumn("n", F.size("s"))
-    last, first = F.col("s")[0], F.element_at("s", -1)
-    recent = F.aggregate(F.slice("s", 1, 5), F.lit(0.0), lambda total, r: total + r["value"]) / 5
-    forecasts = []
-    for h in horizons:
-        ahead = F.col("cutoff_year") + h - last["year"]
-        drift = last["value"] + ahead * (last["value"] - first["value"]) / F.greatest(F.lit(1), F.col("n") - 1)
-        values = {"naive": last["value"], "drift": drift, "moving_average": F.when(F.col("n") >= 5, recent).otherwise(last["value"])}
-        forecasts += [F.struct(F.lit(h).alias("horizon"), F.lit(m).alias("method"), v.alias(name)) for m, v in values.items()]
-    return known.select("target", "iso3", "cutoff_year", F.inline(F.array(*forecasts)))
+def _simple_forecasts(s: Column, cutoff: Column, horizon: int) -> dict[str, Column]:
+    """Forecast per method from the known (year, value) pairs ``s``, latest first."""
+    n, last, first = F.size(s), s[0], F.element_at(s, -1)
+    recent = F.aggregate(F.slice(s, 1, 5), F.lit(0.0), lambda total, r: total + r["value"]) / 5
+    ahead = cutoff + horizon - last["year"]
+    drift = last["value"] + ahead * (last["value"] - first["value"]) / F.greatest(F.lit(1), n - 1)
+    return {"naive": last["value"], "drift": drift, "moving_average": F.when(n >= 5, recent).otherwise(last["value"])}
 
 
 def realtime_backtest(
@@ -116,16 +110,24 @@ def realtime_backtest(
     areas, rmse, hindsight_rmse).
     """
     history = observation_history(obs.where(F.col("indicator").isin(*targets))).where("value IS NOT NULL").withColumnRenamed("indicator", "target")
-    span = lambda begin, end: F.when(begin <= end, F.sequence(begin, end))
-    begin, end = F.greatest(F.lit(first_cutoff), F.col("year") + 1), F.lit(last_cutoff)
-    valid = span(F.greatest(begin, F.year("valid_from") + 1), F.least(end, F.coalesce(F.year("valid_to"), end)))
-    known = history.select("target", "iso3", "year", "value", F.explode(valid).alias("cutoff_year"))
-    current = history.where("valid_to IS NULL")
-    hindsight = current.select("target", "iso3", "year", "value", F.explode(span(begin, end)).alias("cutoff_year"))
-    key = ["target", "iso3", "cutoff_year", "horizon", "method"]
-    both = _simple_forecasts(known, "then", horizons).join(_simple_forecasts(hindsight, "today", horizons), key)
-    outcome = current.select("target", "iso3", F.col("year").alias("due"), F.col("value").alias("outcome"))
-    scored = both.withColumn("due", F.col("cutoff_year") + F.col("horizon")).join(outcome, ["target", "iso3", "due"])
+    # All versions of a series meet once, bounded by its years and revisions; every cutoff then picks its own in place.
+    version = F.struct(
+        "year", "value", F.greatest(F.col("year"), F.year("valid_from")).alias("after"), F.year("valid_to").alias("until"), F.isnull("valid_to").alias("current"))
+    series = history.groupBy("target", "iso3").agg(F.collect_list(version).alias("versions"))
+    cutoffs = series.select("target", "iso3", F.explode(F.sequence(F.lit(first_cutoff), F.lit(last_cutoff))).alias("cutoff_year"), "versions")
+    cutoff = F.col("cutoff_year")
+    pairs = lambda known: F.sort_array(F.transform(F.filter("versions", known), lambda v: F.struct(v["year"].alias("year"), v["value"].alias("value"))), asc=False)
+    known = cutoffs.select(
+        "target", "cutoff_year", "versions", pairs(lambda v: (v["after"] < cutoff) & (v["current"] | (cutoff <= v["until"]))).alias("then"),
+        pairs(lambda v: v["current"] & (v["year"] < cutoff)).alias("today"),
+    ).where((F.size("then") > 0) & (F.size("today") > 0))
+    rows = []
+    for h in horizons:
+        due = cutoff + h
+        outcome = F.get(F.filter("versions", lambda v: v["current"] & (v["year"] == due)), F.lit(0))["value"]
+        then, today = (_simple_forecasts(F.col(c), cutoff, h) for c in ("then", "today"))
+        rows += [F.struct(F.lit(h).alias("horizon"), F.lit(m).alias("method"), outcome.alias("outcome"), then[m].alias("then"), today[m].alias("today")) for m in then]
+    scored = known.select("target", "cutoff_year", F.inline(F.array(*rows))).where("outcome IS NOT NULL")
     return scored.groupBy("target", "horizon", "cutoff_year", "method").agg(
         F.count(F.lit(1)).alias("areas"), rmse("outcome", "then").alias("rmse"), rmse("outcome", "today").alias("hindsight_rmse")
     )

@@ -7,8 +7,9 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from panelcast.catalog import SIDE_TABLES
+from panelcast.catalog import SIDE_TABLES, TARGETS
 from panelcast.operators import baselines_backtest, cluster, regression, series_models
+from panelcast.operators.history import realtime_backtest
 from panelcast.plans import cluster_jobs, model_jobs
 from panelcast.sources.tables import SCHEMAS
 
@@ -99,3 +100,9 @@ def test_ensemble_members_predict_the_test_rows_in_place(spark):
         {(r["model"], r["iso3"]): r["prediction"] for r in model_jobs.five_predictions(lp, [("t", 5)], 2, rows, folds).collect()} for rows in (None, joined)
     ]
     assert len(found[0]) == 5 * 40 and found[0] == pytest.approx(found[1])
+
+
+def test_realtime_backtest_sends_a_series_once(spark):
+    rows = [(TARGETS[0], "Area", "A", 1995 + t, float(t), datetime(1996 + t, 1, 1)) for t in range(20)]
+    found = realtime_backtest(spark.createDataFrame(rows, SCHEMAS["indicator_obs"]), 2000, 2004)
+    assert "Join" not in plan(found) and {r["areas"] for r in found.collect()} == {1}

@@ -10,7 +10,7 @@ import pytest
 from panelcast.catalog import SIDE_TABLES, TARGETS
 from panelcast.operators import baselines_backtest, cluster, regression, series_models
 from panelcast.operators.history import realtime_backtest
-from panelcast.plans import cluster_jobs, model_jobs
+from panelcast.plans import cluster_jobs, forecast_jobs, model_jobs
 from panelcast.sources.tables import SCHEMAS
 
 
@@ -106,3 +106,9 @@ def test_realtime_backtest_sends_a_series_once(spark):
     rows = [(TARGETS[0], "Area", "A", 1995 + t, float(t), datetime(1996 + t, 1, 1)) for t in range(20)]
     found = realtime_backtest(spark.createDataFrame(rows, SCHEMAS["indicator_obs"]), 2000, 2004)
     assert "Join" not in plan(found) and {r["areas"] for r in found.collect()} == {1}
+
+
+def test_blended_forecast_cleans_the_observations_once(spark, few_areas):
+    found = forecast_jobs.blended_forecast_job(spark, few_areas)
+    # Only uncleaned observations name the country.
+    assert "country" not in plan(found) and found.count() == 2 * 7 * 20

@@ -29,6 +29,16 @@ def test_kmeans_rounds_do_not_lengthen_the_plan(spark):
     assert (((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == label).all()
 
 
+@pytest.mark.parametrize("n", [8, 35, series_models.LONGEST_STORED + 1])
+def test_smoothing_errors_from_second_differences_equal_those_of_the_rounds(n):
+    y = np.random.default_rng(n).normal(size=(40, n)).cumsum(axis=1) + 1000
+    periods = y.T[:, :, None]
+    expected, _, _ = series_models._holt_sse(periods, *series_models.COARSE)
+    found = series_models._holt_errors(np.diff(periods, 2, axis=0), *series_models.COARSE)
+    np.testing.assert_allclose(found, expected, rtol=1e-8)
+    assert (series_models._best_coarse(y) == expected.argmin(axis=1)).all()
+
+
 @pytest.fixture
 def few_areas(spark, tmp_path) -> str:
     """A data folder with made-up observations of seven areas and empty side tables."""

@@ -10,7 +10,7 @@ import pytest
 from panelcast.catalog import SIDE_TABLES, TARGETS
 from panelcast.operators import baselines_backtest, cluster, regression, series_models
 from panelcast.operators.history import realtime_backtest
-from panelcast.plans import cluster_jobs, forecast_jobs, model_jobs
+from panelcast.plans import cluster_jobs, forecast_jobs, inputs, model_jobs
 from panelcast.sources.tables import SCHEMAS
 
 
@@ -122,3 +122,9 @@ def test_blended_forecast_cleans_the_observations_once(spark, few_areas):
     found = forecast_jobs.blended_forecast_job(spark, few_areas)
     # Only uncleaned observations name the country.
     assert "country" not in plan(found) and found.count() == 2 * 7 * 20
+
+
+def test_points_to_cluster_come_without_lags_but_equal_the_feature_panel(spark, few_areas):
+    base, features = inputs.base_panel(spark, few_areas), inputs.feature_panel(spark, few_areas)
+    assert "_lag" not in plan(base) and "_lag" in plan(features)
+    assert set(base.collect()) == set(features.select(*base.columns).collect())

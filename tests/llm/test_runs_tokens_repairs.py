@@ -124,6 +124,22 @@ def test_words_apart_give_the_same_ids(odd_texts, tokenizer_file):
         assert [x.tolist() for text in texts for x in encoder([text])] == expected
 
 
+def test_words_that_come_again_are_encoded_once(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    tokenizer, asked = Tokenizer.from_file(tokenizer_file), []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encoder = WordEncoder(Counted(), 40)
+    for i in range(50):
+        list(encoder([f"often rare{i}"]))
+    assert asked.count("often") == 1 and len(encoder.known) + len(encoder.older) < 20
+
+
 def test_an_empty_table_gives_no_documents(spark, tokenizer_file):
     path = scratch_path(spark, "tokens")
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, tokenizer_file)

@@ -79,6 +79,25 @@ def test_series_are_smoothed_together_as_alone():
         assert (together == [f for f, _ in alone]).all() and {m for _, m in alone} == {method}
 
 
+@pytest.mark.parametrize("model", [((1, 1, 1),), ((1, 0, 0), 4, (1, 1, 0))])
+def test_arima_series_are_fitted_together_as_alone(model):
+    y = np.random.default_rng(8).normal(size=(100, 35)).cumsum(axis=1)
+    y[3, 20] = np.inf
+    for n in (4, 8, 11, 35):
+        together = series_models.arima_fits(y[:, :n], 5, *model)
+        for i in (0, 3, 99):
+            forecast, method, aic, bic = series_models.arima_fit(y[i, :n], 5, *model)
+            np.testing.assert_allclose(together[0][i], forecast, rtol=1e-9)
+            assert together[1][i] == method
+    assert together[1][3] == "ets_fallback" and np.isfinite(together[0][[0, 99]]).all()
+
+
+def test_arima_forecasts_of_ten_values_stay_near_them():
+    # The autoregression that gives the innovations meets nine differences exactly.
+    y = np.random.default_rng(9).normal(size=(50, 10)).cumsum(axis=1)
+    assert np.abs(np.median(series_models.arima_fits(y, 1)[0])) < 10 and np.abs(series_models.arima_fits(y, 1)[0]).max() < 1e4
+
+
 def test_baselines_forecast_from_the_values_up_to_the_origin(spark):
     obs = spark.createDataFrame(SERIES, "indicator string, iso3 string, year int, value double")
     origins = spark.createDataFrame([("a", "A20", 2009), ("a", "A20", 2000), ("a", "A9", 2003)], "target string, iso3 string, origin int")

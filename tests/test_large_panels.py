@@ -147,3 +147,47 @@ def test_points_to_cluster_come_without_lags_but_equal_the_feature_panel(spark,
     base, features = inputs.base_panel(spark, few_areas), inputs.feature_panel(spark, few_areas)
     assert "_lag" not in plan(base) and "_lag" in plan(features)
     assert set(base.collect()) == set(features.select(*base.columns).collect())
+
+
+#: Rows of two areas with both labels and of others with one or none.
+LABELS = [(f"A{i}", 2000 + t, [float(i * t % 5), float(t), float(i)], float(i + t) if i % 3 else None, float(i * t) if i % 4 < 2 else None)
+          for i in range(30) for t in range(5)]
+
+
+def test_labels_share_the_factor_of_their_common_rows():
+    known = np.array([[True, True], [True, False], [False, False], [True, True]])
+    assert [(has, rows.tolist()) for has, rows in regression.label_groups(known)] == [((0,), [1]), ((0, 1), [0, 3])]
+    held = [(0,), (1,), (0, 1), (7,), (8,)]
+    assert [(has, rows.tolist()) for has, rows in regression.label_groups(known, held)] == [((0,), [0, 1, 3]), ((1,), [0, 3])]
+
+
+def test_shared_factors_hold_every_labelled_row(spark):
+    lp = spark.createDataFrame(LABELS, "iso3 string, year int, x array<double>, _l0 double, _l1 double")
+    found = {(r["target"], r["year"]): np.frombuffer(r["factor"]).reshape(-1, 5) for r in regression.year_factors(lp, [("a", 1), ("b", 2)], 3).collect()}
+    assert len(found) == 10
+    for (target, year), factor in found.items():
+        rows = np.array([[1, *x, y] for _, t, x, *ys in LABELS for y in [ys["ab".index(target)]] if t == year and y is not None])
+        np.testing.assert_allclose(factor.T @ factor, rows.T @ rows, atol=1e-9)
+
+
+def test_folds_are_predicted_where_their_features_are(spark):
+    lp = spark.createDataFrame(LABELS, "iso3 string, year int, x array<double>, _l0 double, _l1 double")
+    folds = spark.createDataFrame([("a", 1, 1, 2002, 2003), ("b", 2, 1, 2002, 2004)], "target string, horizon int, fold int, test_year int, test_end_year int")
+    coefs = spark.createDataFrame([("a", 1, 1, 1.0, [1.0, 0.0, 2.0]), ("b", 2, 1, 0.0, [0.0, 1.0, 0.0])], "target string, horizon int, fold int, intercept double, coef array<double>")
+    found = regression.fold_predictions(lp, [("a", 1), ("b", 2)], folds, coefs)
+    assert "hashpartitioning" not in plan(found)
+    expected = {("a", n, t, y, 1 + x[0] + 2 * x[2]) for n, t, x, y, _ in LABELS if y is not None and 2002 <= t <= 2003}
+    expected |= {("b", n, t, y, x[1]) for n, t, x, _, y in LABELS if y is not None and t >= 2002}
+    assert {(r["target"], r["iso3"], r["year"], r["label"], r["prediction"]) for r in found.collect()} == expected
+    assert regression.fold_predictions(lp, [("a", 1), ("b", 2)], folds.limit(0), coefs).count() == 0
+
+
+def test_features_equal_in_training_share_their_slope():
+    rng = np.random.default_rng(10)
+    large, small = rng.normal(size=400) * 1e11, rng.normal(size=(400, 2))
+    x = np.column_stack([large, small, large, large])
+    y = large * 3e-11 + small @ [1.0, 2.0]
+    for parts in (1, 7):
+        factors = [regression.triangle(r) for r in np.array_split(np.column_stack([np.ones(400), x, y]), parts)]
+        _, slopes = regression.fit_factor(np.vstack(factors), "linear_regression")
+        np.testing.assert_allclose(slopes, [1e-11, 1, 2, 1e-11, 1e-11], rtol=1e-9)

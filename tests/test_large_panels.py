@@ -191,3 +191,6 @@ def test_features_equal_in_training_share_their_slope():
         factors = [regression.triangle(r) for r in np.array_split(np.column_stack([np.ones(400), x, y]), parts)]
         _, slopes = regression.fit_factor(np.vstack(factors), "linear_regression")
         np.testing.assert_allclose(slopes, [1e-11, 1, 2, 1e-11, 1e-11], rtol=1e-9)
+        _, slopes = regression.fit_factor(np.vstack(factors), "ridge_regression")
+        np.testing.assert_allclose(slopes, [1e-11, 1, 2, 1e-11, 1e-11], rtol=0.02)
+        assert slopes[0] == slopes[3] == slopes[4]
